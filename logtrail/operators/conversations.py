@@ -325,8 +325,8 @@ def _render_event_message(text: Column, patterns: Column) -> Column:
     return F.concat(F.coalesce(rendered, F.lit("")), F.lit(NL + NL))
 
 
-def flatten_agent_events(events: DataFrame, profile: Profile) -> DataFrame:
-    """Ordered text chunks of agent output events under one profile.
+def agent_event_pieces(events: DataFrame, profile: Profile) -> DataFrame:
+    """Text chunks of agent output events under one profile, keyed by their place.
 
     A snapshot (top-level ``messages``) yields each of its messages; a node
     update yields, per node and key in written order, each list element as a
@@ -358,12 +358,26 @@ def flatten_agent_events(events: DataFrame, profile: Profile) -> DataFrame:
     )
     pieces = snap.unionByName(lists).unionByName(scalars)
     chunk = F.when(F.col("is_message"), _render_event_message(F.col("text"), patterns)).otherwise(F.col("text"))
-    w = Window.partitionBy("conv_id").orderBy("event_pos", "node_pos", "key_pos", "elem_pos")
     return pieces.select(
-        "conv_id", (F.row_number().over(w) - 1).cast("int").alias("chunk_pos"), chunk.alias("chunk")
+        "conv_id", "event_pos", "node_pos", "key_pos", "elem_pos", chunk.alias("chunk")
     )
 
 
+def number_chunks(pieces: DataFrame) -> DataFrame:
+    """Number each run's chunks 0, 1, ... by (event_pos, node, key, element)."""
+    w = Window.partitionBy("conv_id").orderBy("event_pos", "node_pos", "key_pos", "elem_pos")
+    return pieces.select("conv_id", (F.row_number().over(w) - 1).cast("int").alias("chunk_pos"), "chunk")
+
+
+def flatten_agent_events(events: DataFrame, profile: Profile) -> DataFrame:
+    """Ordered text chunks of agent output events under one profile.
+
+    Each event is flattened on its own (so the work also runs on a stream);
+    chunk numbers follow event_pos, whatever the arrival order.
+    """
+    return number_chunks(agent_event_pieces(events, profile))
+
+
 def assemble_responses(chunks: DataFrame) -> DataFrame:
     """One assistant response per run: its chunks concatenated in order."""
     parts = F.array_sort(F.collect_list(F.struct("chunk_pos", "chunk")))
