@@ -128,10 +128,10 @@ def start_bronze_stream(spark: SparkSession, glob: str, table: str, checkpoint:
 
 
 def ingest_service(spark: SparkSession, glob: str, table: str, checkpoint: str, root: str | None = None,
-                   extra_columns: dict[str, Column] | None = None) -> None:
+                   extra_columns: dict[str, Column] | None = None, location: str | None = None) -> None:
     """Append every unseen file of one service to its bronze table, then stop."""
     extra = {k: _type_name(spark, v) for k, v in (extra_columns or {}).items()}
-    create_bronze_table(spark, table, extra=extra)
+    create_bronze_table(spark, table, location=location, extra=extra)
     start_bronze_stream(spark, glob, table, checkpoint, root, extra_columns).awaitTermination()
 
 
@@ -140,12 +140,14 @@ def _type_name(spark: SparkSession, col: Column) -> str:
 
 
 def ingest_services(spark: SparkSession, root: str, tables: dict[str, str], checkpoint_dir: str,
-                    year: str = "2024", services=BRONZE_SERVICES) -> None:
+                    year: str = "2024", services=BRONZE_SERVICES,
+                    locations: dict[str, str] | None = None) -> None:
     """Ingest each service's files below ``root`` into ``tables[service]``, one checkpoint each."""
     for service in services:
         ingest_service(
             spark, service_glob(root, service, year), tables[service],
             f"{checkpoint_dir.rstrip('/')}/{service}", root=root_parent(root),
+            location=(locations or {}).get(service),
         )
 
 
@@ -167,8 +169,10 @@ def start_raw_lines_stream(spark: SparkSession, glob: str, table: str, checkpoin
     )
 
 
-def ingest_raw_lines(spark: SparkSession, root: str, table: str, checkpoint: str, year: str | None = None) -> None:
+def ingest_raw_lines(spark: SparkSession, root: str, table: str, checkpoint: str, year: str | None = None,
+                     location: str | None = None) -> None:
     """Append the integration service's unseen files, line by line, to a raw table."""
     glob = service_glob(root, "integration", year)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value string, record_file_path string) USING parquet")
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value string, record_file_path string) USING parquet{loc}")
     start_raw_lines_stream(spark, glob, table, checkpoint, root=root_parent(root)).awaitTermination()
