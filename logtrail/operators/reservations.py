@@ -22,10 +22,6 @@ from logtrail.functions.text import iso_timestamp, whole_ms_between
 # comma that is followed, after optional white space, by another comma.
 DOUBLED_COMMA_PATTERN = r'("(?:[^"\\]++|\\.)*+")|,(?=\s*,)'
 
-TEXT_FIELDS = (
-    "reservationId", "system", "component", "publisherCode", "publisherHotelCode",
-    "subscriberCode", "subscriberHotelCode", "traceToken", "msg",
-)
 # Record fields in output order.
 RECORD_FIELDS = (
     "reservationId", "system", "component", "publisherCode", "publisherHotelCode",
@@ -61,17 +57,21 @@ def explode_payloads(payloads: DataFrame) -> DataFrame:
     Unreadable payloads (null, empty, broken even after repair, or not an
     array) give one row with null fields and ``parse_error`` true; an empty
     array gives one such row with ``parse_error`` false.
+
+    Each element is parsed once into the full record struct inside the array
+    (``transform``), so the fields are read after the explode from one parse
+    rather than by one JSON parse per field.
     """
     arr = _as_array(repair_payload(F.col("payload")))
-    exploded = payloads.select("payload_id", arr.alias("arr")).select(
+    recs = F.transform(arr, lambda e: F.from_json(e, _RAW_SCHEMA))
+    exploded = payloads.select("payload_id", recs.alias("recs")).select(
         "payload_id",
-        F.col("arr").isNull().alias("parse_error"),
-        F.posexplode_outer("arr").alias("seq", "element"),
+        F.col("recs").isNull().alias("parse_error"),
+        F.posexplode_outer("recs").alias("seq", "rec"),
     )
-    rec = F.from_json(F.col("element"), _RAW_SCHEMA)
     fields = []
     for f in RECORD_FIELDS:
-        c = rec.getField(f)
+        c = F.col("rec").getField(f)
         if f == "statusCode":
             c = c.try_cast("int")
         elif f == "time":
@@ -111,7 +111,9 @@ def trace_records(exploded: DataFrame) -> DataFrame:
     Records equal in all twelve fields (a reservation re-pasted in a later
     payload) collapse to their least (payload_id, seq).
     """
-    ok = exploded.filter(~F.col("parse_error") & F.col("reservationId").isNotNull())
+    # A record with a reservation id always comes from a readable payload;
+    # testing the id alone keeps the parse from being evaluated twice.
+    ok = exploded.filter(F.col("reservationId").isNotNull())
     grouped = ok.groupBy(*RECORD_FIELDS).agg(F.min(F.struct("payload_id", "seq")).alias("at"))
     return grouped.select(F.col("at.payload_id").alias("payload_id"), F.col("at.seq").alias("seq"), *RECORD_FIELDS)
 
@@ -192,25 +194,53 @@ def subscriber_fanout(records: DataFrame) -> DataFrame:
     ).select("reservationId", "subscriberCode", "publisherCode", "published_at")
 
 
-def delivery_outcomes(records: DataFrame, with_publisher: bool = False) -> DataFrame:
-    """Per published (reservation, subscriber): attempts, failures, last attempt, delay, outcome.
+_ENTRY = "struct<kind:string,sub:string,publisherCode:string,status:int,ms:decimal(18,6)>"
+
+
+def _entry(kind: str, sub: Column, publisher: Column, status: Column, ms: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"), sub.alias("sub"), publisher.cast("string").alias("publisherCode"),
+        status.cast("int").alias("status"), ms.cast("decimal(18,6)").alias("ms"),
+    )
+
 
-    Publish entries, access lines and delivery records are tagged and
-    aggregated in one grouping per pair, instead of being joined pair-wise.
+def _pair_entries(records: DataFrame) -> DataFrame:
+    """Every record's contributions to (reservation, subscriber) pairs, in one pass.
+
+    A publish record contributes one ``publish`` entry per non-empty code, an
+    access line an ``attempt`` and a delivery record a ``delivery`` entry for
+    its own subscriberCode.
     """
-    pub = _publish_entries(records).select(
-        "reservationId", "subscriberCode", F.lit("publish").alias("kind"), "time", "payload_id", "seq",
-        "publisherCode", F.lit(None).cast("int").alias("status"), F.lit(None).cast("decimal(18,6)").alias("response_ms"),
+    msg = F.col("msg")
+    none_int, none_ms = F.lit(None).cast("int"), F.lit(None).cast("decimal(18,6)")
+    codes = F.filter(F.col("subscriberCodes"), lambda c: c.isNotNull() & (c != ""))
+    pub = F.transform(codes, lambda c: _entry("publish", c, F.col("publisherCode"), none_int, none_ms))
+    att = _entry(
+        "attempt", F.col("subscriberCode"), F.lit(None),
+        F.regexp_extract(msg, ACCESS_LINE_PATTERN, 3).cast("int"),
+        F.regexp_extract(msg, ACCESS_LINE_PATTERN, 4).try_cast("decimal(18,6)"),
     )
-    att = access_lines(records).select(
-        "reservationId", "subscriberCode", F.lit("attempt").alias("kind"), "time", "payload_id", "seq",
-        F.lit(None).cast("string").alias("publisherCode"), "status", "response_ms",
+    dlv = _entry("delivery", F.col("subscriberCode"), F.lit(None), none_int, none_ms)
+    empty = F.array().cast(f"array<{_ENTRY}>")
+    entries = F.concat(
+        F.coalesce(pub, empty),
+        F.when(msg.rlike(ACCESS_LINE_PATTERN), F.array(att)).otherwise(empty),
+        F.when(msg == DELIVERED_MSG, F.array(dlv)).otherwise(empty),
     )
-    dlv = records.filter(F.col("msg") == DELIVERED_MSG).select(
-        "reservationId", "subscriberCode", F.lit("delivery").alias("kind"), "time", "payload_id", "seq",
-        F.lit(None).cast("string").alias("publisherCode"), F.lit(None).cast("int").alias("status"),
-        F.lit(None).cast("decimal(18,6)").alias("response_ms"),
+    return records.select("reservationId", "time", "payload_id", "seq", F.explode(entries).alias("e")).select(
+        "reservationId", F.col("e.sub").alias("subscriberCode"), F.col("e.kind").alias("kind"), "time",
+        "payload_id", "seq", F.col("e.publisherCode").alias("publisherCode"),
+        F.col("e.status").alias("status"), F.col("e.ms").alias("response_ms"),
     )
+
+
+def delivery_outcomes(records: DataFrame, with_publisher: bool = False) -> DataFrame:
+    """Per published (reservation, subscriber): attempts, failures, last attempt, delay, outcome.
+
+    Publish entries, access lines and delivery records are produced in one
+    pass over the records and aggregated in one grouping per pair, instead of
+    being computed separately and joined pair-wise.
+    """
     kind, status = F.col("kind"), F.col("status")
     is_att = kind == "attempt"
     ok = status.between(200, 299)
@@ -218,7 +248,7 @@ def delivery_outcomes(records: DataFrame, with_publisher: bool = False) -> DataF
         F.when(is_att, F.struct(_ordered(F.col("time"), nulls_last=False).alias("o"), status.alias("st"),
                                  F.col("response_ms").alias("ms")))
     )
-    agg = pub.unionByName(att).unionByName(dlv).groupBy("reservationId", "subscriberCode").agg(
+    agg = _pair_entries(records).groupBy("reservationId", "subscriberCode").agg(
         F.max(kind == "publish").alias("published"),
         F.min(F.when(kind == "publish", F.col("time"))).alias("published_at"),
         F.min_by(F.when(kind == "publish", F.col("publisherCode")),

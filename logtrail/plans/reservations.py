@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtrail.operators import reservations as rv
+from logtrail.session import spread_for_cpu
 from logtrail.sources.tables import read_table
 
 QUARANTINE_TABLE = "payload_quarantine"
 
 
 def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.explode_payloads(read_table(spark, data_dir, "reservation_payloads"))
+    return rv.explode_payloads(spread_for_cpu(read_table(spark, data_dir, "reservation_payloads")))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

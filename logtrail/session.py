@@ -51,3 +51,17 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what}: more than {limit} rows; refusing to inline it")
     return rows
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a few-partition input over all cores before CPU-heavy per-row work.
+
+    A table stored as one or two large files scans into one or two tasks; text
+    parsing on it would then use one core. Inputs that already scan into at
+    least as many partitions as the cluster has cores are returned unchanged,
+    so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
