@@ -134,3 +134,8 @@ def line_problems(lines: DataFrame) -> DataFrame:
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines a bronze table would hold as broken rows, with the reason."""
     return line_problems(lines).filter(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines that pass every check, to be passed on to ingestion."""
+    return line_problems(lines).filter(F.col("reason").isNull()).drop("reason")

@@ -51,9 +51,21 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_lines(read_table(spark, data_dir, "log_lines"))
 
 
-def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log lines a bronze table would hold as broken rows, with the reason."""
-    return ops.quarantine_lines(read_table(spark, data_dir, "log_lines"))
+QUARANTINE_TABLE = "log_line_quarantine"
+
+
+def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, table: str | None = QUARANTINE_TABLE) -> DataFrame:
+    """Raw log lines a bronze table would hold as broken rows, with the reason.
+
+    The failing lines are also written to ``table`` (replaced on each run);
+    :func:`logtrail.operators.logs.valid_lines` gives the lines passed on.
+    """
+    bad = ops.quarantine_lines(read_table(spark, data_dir, "log_lines"))
+    if table:
+        bad.write.mode("overwrite").format("parquet").saveAsTable(table)
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+    return bad
 
 
 # Reference SQL (DuckDB) for the jobs above.
