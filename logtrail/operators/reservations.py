@@ -437,3 +437,28 @@ def latency_percentiles(values: DataFrame, key: str, value: str, count_name: str
     return agg.select(
         key, count_name, F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99")
     )
+
+
+def retry_effectiveness(records: DataFrame) -> DataFrame:
+    """Per subscriber: pairs whose first delivery attempt failed, and how many recovered.
+
+    A pair recovered when its last attempt succeeded. The first and last
+    attempts are taken in (time nulls first, payload_id, seq) order, as for
+    the outcomes.
+    """
+    entries = _pair_entries(records)
+    published = entries.filter(F.col("kind") == "publish").select("reservationId", "subscriberCode").distinct()
+    att = entries.filter(F.col("kind") == "attempt")
+    order = _ordered(F.col("time"), nulls_last=False)
+    per_pair = att.groupBy("reservationId", "subscriberCode").agg(
+        F.min_by("status", order).alias("first_status"),
+        F.max_by("status", order).alias("last_status"),
+    ).join(published, ["reservationId", "subscriberCode"], "left_semi")
+    first_failed = ~F.col("first_status").between(200, 299)
+    agg = per_pair.groupBy("subscriberCode").agg(
+        F.count(F.lit(1)).alias("n_attempted_pairs"),
+        F.count_if(first_failed).alias("n_first_failed"),
+        F.count_if(first_failed & F.col("last_status").between(200, 299)).alias("n_recovered"),
+    )
+    rate = F.when(F.col("n_first_failed") > 0, F.col("n_recovered") / F.col("n_first_failed"))
+    return agg.withColumn("recovery_rate", rate.cast("double"))

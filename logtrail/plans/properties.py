@@ -188,3 +188,8 @@ TASK_PROGRESS_SQL = _fill(TASK_PROGRESS_SQL)
 PROPERTIES_WITHOUT_BILLING_SQL = _fill(PROPERTIES_WITHOUT_BILLING_SQL)
 BILLING_WITHOUT_PROVISIONING_SQL = _fill(BILLING_WITHOUT_PROVISIONING_SQL)
 BILLING_PLAN_CHANGES_SQL = _fill(BILLING_PLAN_CHANGES_SQL)
+
+
+def onboarding_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: approximate median and tail hours from provisioning to billing."""
+    return props.onboarding_time_percentiles(provisioning_events(spark, data_dir), lifecycle_timeline(spark, data_dir))

@@ -119,3 +119,8 @@ def delivery_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 def answer_reservation_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict and steps for every reservation named in a chat question."""
     return rv.answer_questions(read_table(spark, data_dir, "chat_messages"), _explained(spark, data_dir))
+
+
+def subscriber_retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber: deliveries whose first attempt failed and how many were recovered."""
+    return rv.retry_effectiveness(_records(spark, data_dir))

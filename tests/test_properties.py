@@ -65,3 +65,21 @@ def test_customer_groups_chain(spark):
     assert got[("account", "a1")] == ("p1", 6)
     assert got[("property", "p3")] == ("p1", 6)
     assert got[("account", "b")] == ("q", 2)
+
+
+def test_onboarding_time_percentiles_are_observed_values(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from logtrail.operators import properties as props
+    from logtrail.plans import lifecycle
+
+    got = plans.onboarding_time_percentiles(spark, sf01).collect()
+    assert got
+    hours = props.customer_milestones(lifecycle.lifecycle_timeline(spark, sf01)).filter(
+        F.col("hours_to_billing").isNotNull())
+    values = {round(r.hours_to_billing, 9) for r in hours.collect()}
+    for r in got:
+        assert r.n_properties > 0
+        for v in (r.p50_hours, r.p90_hours, r.p99_hours):
+            assert round(v, 9) in values
+        assert r.p50_hours <= r.p90_hours <= r.p99_hours

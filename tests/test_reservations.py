@@ -261,3 +261,10 @@ def test_percentiles_are_nearest_rank_for_small_groups(spark):
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: (r.n, r.p50, r.p95, r.p99) for r in rv.latency_percentiles(df, "k", "v", "n").collect()}
     assert got == {"s": (10, 5.0, 10.0, 10.0), "t": (1, 5.0, 5.0, 5.0)}
+
+
+def test_retry_effectiveness_golden(spark):
+    records = rv.trace_records(rv.explode_payloads(_golden_payloads(spark)))
+    got = {r.subscriberCode: (r.n_attempted_pairs, r.n_first_failed, r.n_recovered, r.recovery_rate)
+           for r in rv.retry_effectiveness(records).collect()}
+    assert got == {"s1": (1, 0, 0, None), "s3": (1, 0, 0, None), "s4": (1, 1, 1, 1.0)}
