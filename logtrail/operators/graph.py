@@ -42,15 +42,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = edges.select("accountId", "spid").distinct().checkpoint()
     labels = edges.select("spid").distinct().withColumn("label", F.col("spid")).checkpoint()
     for _ in range(max_rounds):
-        nxt = _propagate(edges, labels).checkpoint()
-        changed = (
-            nxt.alias("n").join(labels.alias("o"), "spid")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        # The change flag is computed in the same job that writes the round.
+        old = labels.select("spid", F.col("label").alias("old"))
+        nxt = (
+            _propagate(edges, labels).join(old, "spid")
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
+            .checkpoint()
         )
-        labels = nxt
-        if changed == 0:
+        labels = nxt.select("spid", "label")
+        if nxt.filter(F.col("changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
