@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtrail.operators import logs as ops
-from logtrail.sources.tables import read_table
+from logtrail.sources.tables import overwrite_table, read_table
 
 # Bronze tables by service.
 BRONZE_TABLES = {
@@ -61,11 +61,7 @@ def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, table: str | No
     :func:`logtrail.operators.logs.valid_lines` gives the lines passed on.
     """
     bad = ops.quarantine_lines(read_table(spark, data_dir, "log_lines"))
-    if table:
-        bad.write.mode("overwrite").format("parquet").saveAsTable(table)
-        spark.catalog.refreshTable(table)
-        return spark.table(table)
-    return bad
+    return overwrite_table(bad, table) if table else bad
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -113,3 +109,27 @@ SELECT arg_min(file_path, (file_path, line_no)) AS file_path, arg_min(line_no, (
 FROM log_lines WHERE NOT regexp_matches(value, '^[ \\t\\n\\x0B\\f\\r]*$')
 GROUP BY value HAVING count(*) >= 2
 """
+
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
+QUARANTINE_BAD_LOG_LINES_SQL = f"""
+WITH l AS (
+  SELECT file_path, line_no, value,
+    CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+  FROM log_lines WHERE NOT regexp_full_match(value, '[ \\t\\n\\x0B\\f\\r]*')),
+c AS (
+  SELECT file_path, line_no, is_obj,
+    CASE WHEN is_obj THEN json_type(value, '$.time') END AS tt,
+    CASE WHEN is_obj THEN value->>'$.time' END AS tv,
+    CASE WHEN is_obj THEN json_type(value, '$.msg') END AS mt
+  FROM l)
+SELECT file_path, line_no, CASE
+    WHEN NOT is_obj THEN 'not_json'
+    WHEN tt IS NULL OR tt = 'NULL' THEN 'no_time'
+    WHEN NOT (regexp_full_match(tv, '{_ISO}') AND TRY_CAST(tv AS TIMESTAMPTZ) IS NOT NULL) THEN 'bad_time'
+    WHEN mt IS NULL OR mt = 'NULL' THEN 'no_msg' END AS reason
+FROM c
+WHERE NOT is_obj OR tt IS NULL OR tt = 'NULL'
+   OR NOT (regexp_full_match(tv, '{_ISO}') AND TRY_CAST(tv AS TIMESTAMPTZ) IS NOT NULL)
+   OR mt IS NULL OR mt = 'NULL'
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtrail.operators import reservations as rv
 from logtrail.session import spread_for_cpu
-from logtrail.sources.tables import read_table
+from logtrail.sources.tables import overwrite_table, read_table
 
 QUARANTINE_TABLE = "payload_quarantine"
 
@@ -29,9 +29,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, table: str | Non
     """Status of every payload; null, empty and invalid ones are written to ``table``."""
     status = rv.payload_status(read_table(spark, data_dir, "reservation_payloads"))
     if table:
-        status.filter(F.col("status").isin("null", "empty", "invalid")).write.mode("overwrite").format(
-            "parquet"
-        ).saveAsTable(table)
+        overwrite_table(status.filter(F.col("status").isin("null", "empty", "invalid")), table)
     return status
 
 

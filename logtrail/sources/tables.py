@@ -17,14 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def overwrite_table(df: DataFrame, name: str) -> DataFrame:
+def table_location(spark: SparkSession, name: str) -> str:
+    """Default folder of a saved table: ``<warehouse>/<name>``."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
+def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Create or wholly replace catalog table ``name`` with ``df`` and return the saved table.
 
-    Parquet replacement is not atomic: readers running during the write may see
-    a partial table. Catalog tables give no read order; ordering promises are
-    made through the write (range-partitioned, sorted files).
+    The table is stored at ``path`` (default ``<warehouse>/<name>``), so a
+    later session whose catalog does not know the table replaces the same
+    folder instead of refusing it. Parquet replacement is not atomic: readers
+    running during the write may see a partial table. Catalog tables give no
+    read order; ordering promises are made through the write
+    (range-partitioned, sorted files).
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    location = path or table_location(spark, name)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -55,3 +55,9 @@ def test_quarantine_reasons(spark):
     got = {r.line_no: r.reason for r in quarantine_lines(lines).collect()}
     assert got == {3: "not_json", 4: "not_json", 5: "no_time", 6: "no_time", 7: "bad_time",
                    8: "bad_time", 9: "no_msg", 11: "not_json"}
+
+
+def test_quarantine_matches_reference_sql(spark, sf01):
+    from logtrail.plans.logs import QUARANTINE_BAD_LOG_LINES_SQL
+
+    assert_matches_sql(plans.quarantine_bad_log_lines(spark, sf01, table=None), sf01, QUARANTINE_BAD_LOG_LINES_SQL)
