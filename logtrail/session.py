@@ -23,11 +23,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
     local run or a test) does it create a private folder and register it.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint folder
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must be set for checkpointed jobs")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
@@ -61,7 +68,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     least as many partitions as the cluster has cores are returned unchanged,
     so large tables pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
