@@ -384,12 +384,12 @@ def publisher_summary(outcomes_with_publisher: DataFrame) -> DataFrame:
     return agg.withColumn("success_rate", (F.col("n_succeeded") / F.col("n_pairs")).cast("double"))
 
 
-def stuck_deliveries(outcomes: DataFrame, all_records: DataFrame) -> DataFrame:
+def stuck_deliveries(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     """Pairs that never succeeded, with hours waited up to the latest record time.
 
     The latest time is a scalar subquery, evaluated once and inlined, not a join.
     """
-    as_of = all_records.agg(F.max("time")).scalar()
+    as_of = records.agg(F.max("time")).scalar()
     stuck = outcomes.filter(F.col("outcome").isin("failed", "not_attempted"))
     waited = (F.unix_micros(as_of) - F.unix_micros(F.col("published_at"))).cast("double") / F.lit(3_600_000_000.0)
     return stuck.select(

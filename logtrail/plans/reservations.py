@@ -92,9 +92,8 @@ def publisher_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that never succeeded and how long they have waited."""
-    exploded = _exploded(spark, data_dir)
-    readable = exploded.filter(~F.col("parse_error"))
-    return rv.stuck_deliveries(rv.delivery_outcomes(rv.trace_records(exploded)), readable)
+    records = _records(spark, data_dir)
+    return rv.stuck_deliveries(rv.delivery_outcomes(records), records)
 
 
 def reservation_verdict_daily(spark: SparkSession, data_dir: str) -> DataFrame:
