@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logtrail.session import use_utc
+from logtrail.session import session_conf, use_utc
 from logtrail.sources.logs import BRONZE_SERVICES, service_glob
 
 # The 23 log fields as services write them, in declaration order; all nullable.
@@ -62,6 +62,14 @@ BRONZE_NAMES = {
 BRONZE_COLUMNS = [BRONZE_NAMES.get(n, n) for n, _ in _LOG_FIELDS] + ["record_file_path", "processed_date"]
 
 BRONZE_COMMENT = "Bronze table of Kubernetes service logs"
+
+# Settings for log folders made of many small files (one hourly chunk per
+# folder): list them on the driver instead of one listing task per folder,
+# and pack more small files into each read task.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+    "spark.sql.files.openCostInBytes": str(64 * 1024),
+}
 BRONZE_PROPERTIES = {"quality": "bronze"}
 
 
@@ -128,11 +136,16 @@ def start_bronze_stream(spark: SparkSession, glob: str, table: str, checkpoint:
 
 
 def ingest_service(spark: SparkSession, glob: str, table: str, checkpoint: str, root: str | None = None,
-                   extra_columns: dict[str, Column] | None = None, location: str | None = None) -> None:
-    """Append every unseen file of one service to its bronze table, then stop."""
+                   extra_columns: dict[str, Column] | None = None, location: str | None = None,
+                   small_files: bool = False) -> None:
+    """Append every unseen file of one service to its bronze table, then stop.
+
+    ``small_files`` applies :data:`SMALL_FILE_SETTINGS` while the query runs.
+    """
     extra = {k: _type_name(spark, v) for k, v in (extra_columns or {}).items()}
     create_bronze_table(spark, table, location=location, extra=extra)
-    start_bronze_stream(spark, glob, table, checkpoint, root, extra_columns).awaitTermination()
+    with session_conf(spark, SMALL_FILE_SETTINGS if small_files else {}):
+        start_bronze_stream(spark, glob, table, checkpoint, root, extra_columns).awaitTermination()
 
 
 def _type_name(spark: SparkSession, col: Column) -> str:
@@ -141,13 +154,13 @@ def _type_name(spark: SparkSession, col: Column) -> str:
 
 def ingest_services(spark: SparkSession, root: str, tables: dict[str, str], checkpoint_dir: str,
                     year: str = "2024", services=BRONZE_SERVICES,
-                    locations: dict[str, str] | None = None) -> None:
+                    locations: dict[str, str] | None = None, small_files: bool = False) -> None:
     """Ingest each service's files below ``root`` into ``tables[service]``, one checkpoint each."""
     for service in services:
         ingest_service(
             spark, service_glob(root, service, year), tables[service],
             f"{checkpoint_dir.rstrip('/')}/{service}", root=root_parent(root),
-            location=(locations or {}).get(service),
+            location=(locations or {}).get(service), small_files=small_files,
         )
 
 
@@ -170,9 +183,10 @@ def start_raw_lines_stream(spark: SparkSession, glob: str, table: str, checkpoin
 
 
 def ingest_raw_lines(spark: SparkSession, root: str, table: str, checkpoint: str, year: str | None = None,
-                     location: str | None = None) -> None:
+                     location: str | None = None, small_files: bool = False) -> None:
     """Append the integration service's unseen files, line by line, to a raw table."""
     glob = service_glob(root, "integration", year)
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (value string, record_file_path string) USING parquet{loc}")
-    start_raw_lines_stream(spark, glob, table, checkpoint, root=root_parent(root)).awaitTermination()
+    with session_conf(spark, SMALL_FILE_SETTINGS if small_files else {}):
+        start_raw_lines_stream(spark, glob, table, checkpoint, root=root_parent(root)).awaitTermination()
