@@ -12,6 +12,7 @@ leaves the previous version in place.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -91,7 +92,9 @@ class StatusTable:
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
-        except Exception:  # no ledger yet: an empty table
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return None
 
     def _latest_version(self, ledger: DataFrame | None) -> int | None:
