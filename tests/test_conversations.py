@@ -142,3 +142,45 @@ def test_append_messages_numbers_after_last(spark):
     got = {(r.conv_id, r.pos): (r.content, r.source) for r in cv.append_messages(state, updates).collect()}
     assert got == {(1, 0): ("a", "state"), (1, 5): ("b", "state"), (1, 6): ("r1", "update"),
                    (1, 7): ("r2", "update"), (2, 0): ("r3", "update")}
+
+
+MSG_SCHEMA = ("conv_id long, pos long, role string, content string, "
+              "tool_calls array<struct<id string, name string, args string>>, tool_call_id string, name string")
+
+
+def test_routes_prompts_and_requests_on_small_conversations(spark):
+    # Made-up conversations: 1 alternates five turns; 2 ends with an empty call
+    # list; 3 ends waiting on a tool call; 4 has a tool result for an unknown call.
+    rows = [
+        (1, 0, "user", "u1", None, None, None), (1, 1, "assistant", "a1", None, None, None),
+        (1, 2, "user", "u2", None, None, None), (1, 3, "assistant", "a2", [], None, None),
+        (1, 4, "user", "u3", None, None, None),
+        (2, 0, "user", "hi", None, None, None), (2, 5, "assistant", "done", [], None, None),
+        (3, 0, "user", "#R1?", None, None, None),
+        (3, 1, "assistant", "", [("c1", "ops__logs__trace", '{"reservation_id": "R1"}')], None, None),
+        (3, 1, "assistant", "", [("c1", "ops__logs__trace", '{"reservation_id": "R1"}')], None, None),
+        (4, 0, "tool", "ok", None, "nope", "calculator"), (4, 1, "tool", "ok", None, None, "calculator"),
+    ]
+    msgs = spark.createDataFrame(rows, MSG_SCHEMA)
+    routes = {r.conv_id: (r.last_pos, r.route) for r in cv.route_conversations(msgs).collect()}
+    assert routes == {1: (4, "end"), 2: (5, "end"), 3: (1, "continue"), 4: (1, "end")}
+
+    empty_prompt = cv.Profile("strict", ("a.*.f",), "")
+    with_prompt = cv.Profile("ops", ("ops.logs.*",), "Be brief.")
+    prepended = cv.prepend_system_prompt(msgs, [empty_prompt, with_prompt])
+    heads = prepended.filter("pos = -1").collect()
+    assert {(r.profile, r.conv_id) for r in heads} == {("ops", c) for c in (1, 2, 3, 4)}
+    assert all(r.role == "system" and r.content == "Be brief." for r in heads)
+    assert prepended.filter("profile = 'strict'").count() == 11
+
+    requests = {(r.conv_id, r.pos): (r.n_messages, r.expected_response)
+                for r in cv.build_eval_requests(msgs).collect()}
+    assert requests[(1, 0)] == (1, "a1") and requests[(1, 2)] == (3, "a2") and requests[(1, 4)] == (5, None)
+    assert requests[(3, 0)] == (1, None)
+
+    pending = [(r.conv_id, r.call_id, r.is_last) for r in cv.pending_tool_calls(msgs).collect()]
+    assert pending == [(3, "c1", True)]
+    orphans = {(r.conv_id, r.pos) for r in cv.orphan_tool_results(msgs).collect()}
+    assert orphans == {(4, 0), (4, 1)}
+    stats = {r.conv_id: (r.n_messages, r.n_tool_calls, r.has_gaps) for r in cv.conversation_stats(msgs).collect()}
+    assert stats[2] == (2, 0, True) and stats[3] == (2, 1, False)
