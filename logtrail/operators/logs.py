@@ -91,9 +91,21 @@ def distinct_properties_daily(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank line values held by two or more rows: first copy, copies and files."""
-    df = lines.filter(~is_blank(F.col("value")))
-    agg = df.groupBy("value").agg(
+    """Non-blank line values held by two or more rows: first copy, copies and files.
+
+    Most lines are unique, so the full text is not shuffled up front: a first
+    pass counts a 64-bit hash and the length of each value (a few bytes per
+    row through the shuffle), and only rows whose (hash, length) occurs twice
+    or more are grouped by their exact text. A hash collision only adds a
+    candidate; the exact grouping decides.
+    """
+    v = F.col("value")
+    df = lines.filter(~is_blank(v)).select(
+        "file_path", "line_no", "value", F.xxhash64(v).alias("h"), F.length(v).alias("n")
+    )
+    repeated = df.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= 2).select("h", "n")
+    candidates = df.join(repeated, ["h", "n"], "left_semi")
+    agg = candidates.groupBy("value").agg(
         F.min(F.struct("file_path", "line_no")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"),
         F.sort_array(F.collect_set("file_path")).alias("files"),
