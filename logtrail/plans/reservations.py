@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtrail.operators import reservations as rv
-from logtrail.session import spread_for_cpu
+from logtrail.session import checkpoint_root, spread_for_cpu
 from logtrail.sources.tables import overwrite_table, read_table
 
 QUARANTINE_TABLE = "payload_quarantine"
@@ -17,7 +17,11 @@ def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.trace_records(_exploded(spark, data_dir))
+    # Parsed once and checkpointed: the jobs below read the records in two or
+    # more branches (timeline, pairs, questions), which would otherwise each
+    # parse every payload again.
+    checkpoint_root(spark)
+    return rv.trace_records(_exploded(spark, data_dir)).checkpoint()
 
 
 def explode_trace_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
