@@ -16,12 +16,15 @@ def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.explode_payloads(spread_for_cpu(read_table(spark, data_dir, "reservation_payloads")))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Parsed once and checkpointed: the jobs below read the records in two or
-    # more branches (timeline, pairs, questions), which would otherwise each
-    # parse every payload again.
+def _records(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    # ``shared``: the job reads the records in two or more branches (timeline
+    # and pairs, say); they are parsed once and checkpointed instead of every
+    # branch parsing every payload again.
+    records = rv.trace_records(_exploded(spark, data_dir))
+    if not shared:
+        return records
     checkpoint_root(spark)
-    return rv.trace_records(_exploded(spark, data_dir)).checkpoint()
+    return records.checkpoint()
 
 
 def explode_trace_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, shared=True)
     return rv.explain_reservations(rv.reservation_timeline(records), rv.delivery_outcomes(records))
 
 
@@ -96,7 +99,7 @@ def publisher_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that never succeeded and how long they have waited."""
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, shared=True)
     return rv.stuck_deliveries(rv.delivery_outcomes(records), records)
 
 
@@ -107,7 +110,7 @@ def reservation_verdict_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservation_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """First trace record to last successful delivery, per reservation."""
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, shared=True)
     return rv.reservation_latency(rv.reservation_timeline(records), rv.delivery_outcomes(records))
 
 
@@ -124,4 +127,4 @@ def answer_reservation_questions(spark: SparkSession, data_dir: str) -> DataFram
 
 def subscriber_retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subscriber: deliveries whose first attempt failed and how many were recovered."""
-    return rv.retry_effectiveness(_records(spark, data_dir))
+    return rv.retry_effectiveness(_records(spark, data_dir, shared=True))
