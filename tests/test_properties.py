@@ -83,3 +83,40 @@ def test_onboarding_time_percentiles_are_observed_values(spark, sf01):
         for v in (r.p50_hours, r.p90_hours, r.p99_hours):
             assert round(v, 9) in values
         assert r.p50_hours <= r.p90_hours <= r.p99_hours
+
+
+def test_sessions_gap_of_exactly_thirty_minutes_stays(spark):
+    import datetime as dt
+
+    from logtrail.operators.properties import activity_sessions
+
+    t0 = dt.datetime(2024, 6, 1, 9, 59)
+    # Made-up events: 30 minutes apart stays in one session (and crosses an hour);
+    # 30 minutes and one microsecond opens a new one; ties count twice.
+    rows = [("p", t0, "a"), ("p", t0 + dt.timedelta(minutes=30), "b"), ("p", t0 + dt.timedelta(minutes=30), "b"),
+            ("p", t0 + dt.timedelta(minutes=60, microseconds=1), "c"), ("q", t0, "a"), ("", t0, "x"),
+            ("p", None, "z")]
+    df = spark.createDataFrame(rows, "spid string, time timestamp, msg string")
+    for materialize in (False, True):
+        got = sorted((r.spid, r.session_start, r.n_events, tuple(r.kinds))
+                     for r in activity_sessions(df, materialize=materialize).collect())
+        assert got == [("p", t0, 3, ("a", "b")), ("p", t0 + dt.timedelta(minutes=60, microseconds=1), 1, ("c",)),
+                       ("q", t0, 1, ("a",))]
+
+
+def test_plan_changes_skip_repeats(spark):
+    import datetime as dt
+
+    from logtrail.operators.properties import billing_plan_changes
+
+    t = dt.datetime(2024, 6, 1, 10)
+    h = dt.timedelta(hours=1)
+    # Made-up billing events across hour buckets, with a repeated row and a repeated plan.
+    rows = [(t, "p", "basic"), (t, "p", "basic"), (t + h, "p", "basic"), (t + 2 * h, "p", "pro"),
+            (t + 2 * h, "p", "Pro"), (t + 5 * h, "p", ""), (t, "q", "x"), (None, "q", "y"), (t, "", "z")]
+    df = spark.createDataFrame(rows, "time timestamp, spid string, billingPlan string")
+    for materialize in (False, True):
+        got = sorted((r.spid, r.time, r.previous_plan, r.plan)
+                     for r in billing_plan_changes(df, materialize=materialize).collect())
+        assert got == sorted([("p", t, None, "basic"), ("p", t + 2 * h, "basic", "Pro"),
+                              ("p", t + 2 * h, "Pro", "pro"), ("p", t + 5 * h, "pro", ""), ("q", t, None, "x")])
