@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from logtrail.functions.text import iso_timestamp
 from logtrail.session import session_conf, use_utc
 from logtrail.sources.logs import BRONZE_SERVICES, service_glob
 
@@ -51,6 +52,11 @@ _LOG_FIELDS = [
     ("traceToken", StringType()),
 ]
 LOG_SCHEMA = StructType([StructField(n, t, True) for n, t in _LOG_FIELDS])
+# Read schema: ``time`` arrives as text and is converted by ISO-8601 rules, so
+# a number or other non-text value gives null rather than an epoch reading.
+READ_SCHEMA = StructType(
+    [StructField(n, StringType() if n == "time" else t, True) for n, t in _LOG_FIELDS]
+)
 
 # Bronze column names for the fields services spell differently.
 BRONZE_NAMES = {
@@ -78,7 +84,7 @@ def read_log_files(spark: SparkSession, glob: str, streaming: bool = True,
     """JSON log files matching ``glob`` with the declared log schema (stream or batch)."""
     use_utc(spark)
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(LOG_SCHEMA).option("mode", "PERMISSIVE")
+    reader = reader.schema(READ_SCHEMA).option("mode", "PERMISSIVE")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(glob)
@@ -93,7 +99,10 @@ def relative_path(path: Column, root: str | None) -> Column:
 
 def to_bronze(logs: DataFrame, root: str | None = None) -> DataFrame:
     """Rename fields to bronze names, add the source file and the ingest time."""
-    cols = [F.col(f"`{n}`").alias(BRONZE_NAMES.get(n, n)) for n, _ in _LOG_FIELDS]
+    cols = [
+        (iso_timestamp(F.col(n)) if n == "time" else F.col(f"`{n}`")).alias(BRONZE_NAMES.get(n, n))
+        for n, _ in _LOG_FIELDS
+    ]
     return logs.select(
         *cols,
         relative_path(F.col("_metadata.file_path"), root).alias("record_file_path"),
