@@ -214,8 +214,8 @@ def answer_requests(requests: DataFrame, profile: Profile, model, tools: dict[st
     errors = None
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        todo = state.join(active, "conv_id", "left_semi")
-        replies = generate_replies(todo, profile, model).checkpoint()
+        unfinished = state.join(active, "conv_id", "left_semi")
+        replies = generate_replies(unfinished, profile, model).checkpoint()
         err = replies.filter(F.col("error").isNotNull()).select("conv_id", "error")
         errors = err if errors is None else errors.unionByName(err)
         state = state.unionByName(replies.select(*MESSAGE_COLUMNS))

@@ -146,15 +146,19 @@ def start_bronze_stream(spark: SparkSession, glob: str, table: str, checkpoint:
 
 def ingest_service(spark: SparkSession, glob: str, table: str, checkpoint: str, root: str | None = None,
                    extra_columns: dict[str, Column] | None = None, location: str | None = None,
-                   small_files: bool = False) -> None:
+                   small_files: bool = False, max_files_per_trigger: int | None = None) -> None:
     """Append every unseen file of one service to its bronze table, then stop.
 
-    ``small_files`` applies :data:`SMALL_FILE_SETTINGS` while the query runs.
+    ``small_files`` applies :data:`SMALL_FILE_SETTINGS` while the query runs;
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    taken in several committed batches.
     """
     extra = {k: _type_name(spark, v) for k, v in (extra_columns or {}).items()}
     create_bronze_table(spark, table, location=location, extra=extra)
     with session_conf(spark, SMALL_FILE_SETTINGS if small_files else {}):
-        start_bronze_stream(spark, glob, table, checkpoint, root, extra_columns).awaitTermination()
+        start_bronze_stream(
+            spark, glob, table, checkpoint, root, extra_columns, max_files_per_trigger
+        ).awaitTermination()
 
 
 def _type_name(spark: SparkSession, col: Column) -> str:
