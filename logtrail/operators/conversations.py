@@ -60,6 +60,11 @@ def profiles_column(profiles: list[Profile]) -> Column:
 
 def for_each_profile(df: DataFrame, profiles: list[Profile]) -> DataFrame:
     """Repeat every row once per profile, adding ``profile``, ``patterns`` and ``prompt``."""
+    if not profiles:
+        return df.select(
+            "*", F.lit(None).cast("string").alias("profile"), F.lit(None).cast("array<string>").alias("patterns"),
+            F.lit(None).cast("string").alias("prompt"),
+        ).limit(0)
     return df.withColumn("_p", F.explode(profiles_column(profiles))).select(
         "*", F.col("_p.profile").alias("profile"), F.col("_p.patterns").alias("patterns"),
         F.col("_p.prompt").alias("prompt"),

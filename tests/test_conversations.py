@@ -184,3 +184,10 @@ def test_routes_prompts_and_requests_on_small_conversations(spark):
     assert orphans == {(4, 0), (4, 1)}
     stats = {r.conv_id: (r.n_messages, r.n_tool_calls, r.has_gaps) for r in cv.conversation_stats(msgs).collect()}
     assert stats[2] == (2, 0, True) and stats[3] == (2, 1, False)
+
+
+def test_no_profiles_gives_no_rows(spark):
+    msgs = spark.createDataFrame([(1, 0, "user", "hi", None, None, None)], MSG_SCHEMA)
+    assert cv.render_messages(msgs, []).count() == 0
+    assert cv.prepend_system_prompt(msgs, []).count() == 0
+    assert cv.load_profiles(spark.createDataFrame([], "profile string, tool_patterns array<string>, prompt string")) == []
