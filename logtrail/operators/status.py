@@ -25,6 +25,11 @@ STATUS_COLUMNS = (
     "has_new_business",
 )
 
+_EVENTS_DDL = (
+    "time timestamp, msg string, spid string, product string, billingPlan string, accountId string, "
+    "opportunityId string, taskCode string"
+)
+
 _LEDGER_SCHEMA = StructType(
     [StructField("batch_id", StringType(), False), StructField("version", LongType(), False)]
 )
@@ -126,7 +131,8 @@ class StatusTable:
         return True
 
     def current(self) -> DataFrame:
+        """The merged status; empty (with its columns) before the first merge."""
         state = self.state()
         if state is None:
-            raise ValueError(f"status table at {self.root} has no merged batch")
+            return property_status(self.spark.createDataFrame([], _EVENTS_DDL))
         return status_view(state)
