@@ -244,35 +244,38 @@ def stage_counts(
 ) -> DataFrame:
     """Row counts of every lifecycle stage, computed without materialising the join.
 
-    ``joined`` is the sum of per-token products; ``new_business`` is the number
-    of distinct time texts (null counted once) among requests whose token has a
-    provisioning event. Law: lifecycle = provisioning + billing + tasks + new_business.
+    Requests are pre-aggregated once per (trace token, time text) and
+    provisioning events once per token; every count derives from those two
+    small aggregates (shared through exchange reuse): ``joined`` is the sum of
+    per-token products, ``new_business`` the number of distinct time texts
+    (null counted once) among requests whose token has an event. Law:
+    lifecycle = provisioning + billing + tasks + new_business.
     """
     prov = provisioning_events(provisioning_logs)
     requests = raw_new_business_requests(raw_lines)
-    fan = trace_fanout(requests, prov)
+    req = requests.groupBy("traceToken", "time_text").agg(F.count(F.lit(1)).alias("n"))
+    ev = (
+        prov.filter(F.col("trace_token").isNotNull())
+        .groupBy(F.col("trace_token").alias("traceToken"))
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    matched = req.filter(F.col("traceToken").isNotNull()).join(ev, "traceToken", "inner")
 
     def total(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
-
-    matched_tokens = least_spid_per_trace(prov).select(F.col("trace_token").alias("traceToken"))
-    new_business = (
-        requests.join(matched_tokens, "traceToken", "left_semi")
-        .select("time_text")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit("new_business").alias("stage"), "n_rows")
-    )
-    joined = fan.agg(F.coalesce(F.sum("n_joined"), F.lit(0)).cast("long").alias("n_rows")).select(
-        F.lit("joined").alias("stage"), "n_rows"
-    )
+        return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
+
+    def summed(df: DataFrame, value, stage: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("n_rows")).select(
+            F.lit(stage).alias("stage"), "n_rows"
+        )
+
     parts = (
         total(prov, "provisioning")
         .unionByName(total(billing_events(billing_logs), "billing"))
         .unionByName(total(task_events(checklist_logs), "tasks"))
-        .unionByName(total(requests, "raw_new_business"))
-        .unionByName(joined)
-        .unionByName(new_business)
+        .unionByName(summed(req, F.col("n"), "raw_new_business"))
+        .unionByName(summed(matched, F.col("n") * F.col("n_events"), "joined"))
+        .unionByName(total(matched.select("time_text").distinct(), "new_business"))
     )
     # Fold the six counts into one row, add their law-defined total, unfold again:
     # one lineage, no re-computation of the branches.
