@@ -166,14 +166,35 @@ def _ordered(time: Column, nulls_last: bool = True) -> Column:
     return F.struct(flag.alias("f"), time.alias("t"), F.col("payload_id").alias("p"), F.col("seq").alias("s"))
 
 
+# Width of the time slices that split one reservation's records for numbering.
+TIMELINE_SLICE_SECONDS = 1
+
+
 def reservation_timeline(records: DataFrame) -> DataFrame:
-    """Number each reservation's records 1, 2, ... by time (nulls last), payload_id, seq."""
-    w = Window.partitionBy("reservationId").orderBy(
-        F.col("time").asc_nulls_last(), F.col("payload_id"), F.col("seq")
-    )
-    return records.select(
+    """Number each reservation's records 1, 2, ... by time (nulls last), payload_id, seq.
+
+    Records are numbered inside (reservation, one-second slice) and shifted
+    by the number of records in the reservation's earlier slices, taken from
+    a one-row-per-slice summary: a reservation with a very large share of all
+    records is numbered by many tasks, not one. Null times form the last slice.
+    """
+    t = F.col("time")
+    slice_us = TIMELINE_SLICE_SECONDS * 1_000_000
+    last_slice = F.lit(2**62).cast("long")
+    rows = records.select(
+        "reservationId", "time", "system", "component", "msg", "subscriberCode", "payload_id", "seq",
+        F.when(t.isNull(), last_slice).otherwise(F.floor(F.unix_micros(t) / F.lit(slice_us))).cast("long").alias("_s"),
+    )
+    local = Window.partitionBy("reservationId", "_s").orderBy(t.asc_nulls_last(), F.col("payload_id"), F.col("seq"))
+    rows = rows.withColumn("_local", F.row_number().over(local))
+    before = Window.partitionBy("reservationId").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("reservationId", "_s").agg(F.count(F.lit(1)).alias("_n")).select(
+        "reservationId", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    numbered = rows.join(offsets, ["reservationId", "_s"], "inner")
+    return numbered.select(
         "reservationId",
-        F.row_number().over(w).cast("int").alias("step"),
+        (F.col("_off") + F.col("_local")).cast("int").alias("step"),
         "time", "system", "component", "msg", "subscriberCode", "payload_id", "seq",
     )
 

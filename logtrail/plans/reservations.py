@@ -52,7 +52,7 @@ def lookup_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reservation's records numbered as ordered steps."""
-    return rv.reservation_timeline(_records(spark, data_dir))
+    return rv.reservation_timeline(_records(spark, data_dir, shared=True))
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,3 +268,24 @@ def test_retry_effectiveness_golden(spark):
     got = {r.subscriberCode: (r.n_attempted_pairs, r.n_first_failed, r.n_recovered, r.recovery_rate)
            for r in rv.retry_effectiveness(records).collect()}
     assert got == {"s1": (1, 0, 0, None), "s3": (1, 0, 0, None), "s4": (1, 1, 1, 1.0)}
+
+
+def test_timeline_numbering_across_slices_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    base = dt.datetime(2024, 7, 9, 0, 0)
+    # Made-up records: one busy reservation over many seconds, with equal times and null times.
+    rows = []
+    for i in range(60):
+        t = None if i % 13 == 0 else base + dt.timedelta(milliseconds=370 * (i // 2))
+        rows.append(("HOT", t, "s", "c", f"m{i}", None, 1 + i % 3, i))
+    rows += [("COLD", base, "s", "c", "only", None, 9, 0)]
+    schema = ("reservationId string, time timestamp, system string, component string, msg string, "
+              "subscriberCode string, payload_id long, seq int")
+    records = spark.createDataFrame(rows, schema)
+    got = rv.reservation_timeline(records)
+    w = Window.partitionBy("reservationId").orderBy(F.col("time").asc_nulls_last(), "payload_id", "seq")
+    want = records.select("reservationId", F.row_number().over(w).cast("int").alias("step"), "time", "system",
+                          "component", "msg", "subscriberCode", "payload_id", "seq")
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
