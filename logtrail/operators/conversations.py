@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrail.functions.text import json_literal as q
-from logtrail.session import bounded_rows
+from logtrail.session import bounded_rows, checkpoint_root
 
 # Upper bound on agent profiles that may be inlined into a plan.
 MAX_PROFILES = 1000
@@ -368,19 +368,41 @@ def agent_event_pieces(events: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+# Events per slice when numbering one run's chunks.
+CHUNK_SLICE_EVENTS = 64
+
+
 def number_chunks(pieces: DataFrame) -> DataFrame:
-    """Number each run's chunks 0, 1, ... by (event_pos, node, key, element)."""
-    w = Window.partitionBy("conv_id").orderBy("event_pos", "node_pos", "key_pos", "elem_pos")
-    return pieces.select("conv_id", (F.row_number().over(w) - 1).cast("int").alias("chunk_pos"), "chunk")
+    """Number each run's chunks 0, 1, ... by (event_pos, node, key, element).
+
+    Chunks are numbered inside (run, slice of event positions) and shifted by
+    the chunk count of the run's earlier slices, from a one-row-per-slice
+    summary, so one very long run is numbered by many tasks.
+    """
+    order = ["event_pos", "node_pos", "key_pos", "elem_pos"]
+    rows = pieces.withColumn("_s", F.floor(F.col("event_pos") / F.lit(CHUNK_SLICE_EVENTS)).cast("long"))
+    rows = rows.withColumn("_local", F.row_number().over(Window.partitionBy("conv_id", "_s").orderBy(*order)))
+    before = Window.partitionBy("conv_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("conv_id", "_s").agg(F.count(F.lit(1)).alias("_n")).select(
+        "conv_id", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    numbered = rows.join(offsets, ["conv_id", "_s"], "inner")
+    return numbered.select(
+        "conv_id", (F.col("_off") + F.col("_local") - 1).cast("int").alias("chunk_pos"), "chunk"
+    )
 
 
 def flatten_agent_events(events: DataFrame, profile: Profile) -> DataFrame:
     """Ordered text chunks of agent output events under one profile.
 
     Each event is flattened on its own (so the work also runs on a stream);
-    chunk numbers follow event_pos, whatever the arrival order.
+    chunk numbers follow event_pos, whatever the arrival order. The pieces are
+    checkpointed so the events are parsed once for the numbering and its
+    per-slice summary.
     """
-    return number_chunks(agent_event_pieces(events, profile))
+    pieces = agent_event_pieces(events, profile)
+    checkpoint_root(pieces.sparkSession)
+    return number_chunks(pieces.checkpoint())
 
 
 def assemble_responses(chunks: DataFrame) -> DataFrame:

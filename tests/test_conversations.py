@@ -191,3 +191,17 @@ def test_no_profiles_gives_no_rows(spark):
     assert cv.render_messages(msgs, []).count() == 0
     assert cv.prepend_system_prompt(msgs, []).count() == 0
     assert cv.load_profiles(spark.createDataFrame([], "profile string, tool_patterns array<string>, prompt string")) == []
+
+
+def test_chunk_numbering_across_slices_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(7, e, n, 0, k, f"c{e}-{n}-{k}") for e in range(200) for n in range(e % 2 + 1) for k in range(2)]
+    rows += [(8, 5, 0, 0, 0, "x")]
+    pieces = spark.createDataFrame(rows, "conv_id long, event_pos long, node_pos int, key_pos int, elem_pos int, "
+                                         "chunk string")
+    got = cv.number_chunks(pieces)
+    w = Window.partitionBy("conv_id").orderBy("event_pos", "node_pos", "key_pos", "elem_pos")
+    want = pieces.select("conv_id", (F.row_number().over(w) - 1).cast("int").alias("chunk_pos"), "chunk")
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
