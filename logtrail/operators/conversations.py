@@ -14,9 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtrail.functions.numbering import number_within
 from logtrail.functions.text import json_literal as q
 from logtrail.session import bounded_rows, checkpoint_root
 
+# Positions per slice when ranking appended messages within a conversation.
+APPEND_SLICE_POSITIONS = 1024
+
 # Upper bound on agent profiles that may be inlined into a plan.
 MAX_PROFILES = 1000
 
@@ -304,8 +308,11 @@ def append_messages(state: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = ["conv_id", "pos", "role", "content", "tool_call_id", "name"]
     last = state.groupBy("conv_id").agg(F.max("pos").alias("last_pos"))
-    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy("pos"))
-    upd = updates.select(*cols).withColumn("rank", rank).join(last, "conv_id", "left")
+    # Rank among the conversation's updates by original pos, sliced by pos so
+    # one very long conversation is ranked by several tasks.
+    slice_of = F.floor(F.col("pos") / F.lit(APPEND_SLICE_POSITIONS)).cast("long")
+    ranked = number_within(updates.select(*cols), "conv_id", slice_of, ["pos"], "rank")
+    upd = ranked.join(last, "conv_id", "left")
     new_pos = F.coalesce(F.col("last_pos"), F.lit(-1)) + F.col("rank")
     appended = upd.select(
         "conv_id", new_pos.cast("long").alias("pos"), "role", "content", "tool_call_id", "name",
@@ -379,17 +386,9 @@ def number_chunks(pieces: DataFrame) -> DataFrame:
     the chunk count of the run's earlier slices, from a one-row-per-slice
     summary, so one very long run is numbered by many tasks.
     """
-    order = ["event_pos", "node_pos", "key_pos", "elem_pos"]
-    rows = pieces.withColumn("_s", F.floor(F.col("event_pos") / F.lit(CHUNK_SLICE_EVENTS)).cast("long"))
-    rows = rows.withColumn("_local", F.row_number().over(Window.partitionBy("conv_id", "_s").orderBy(*order)))
-    before = Window.partitionBy("conv_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("conv_id", "_s").agg(F.count(F.lit(1)).alias("_n")).select(
-        "conv_id", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
-    numbered = rows.join(offsets, ["conv_id", "_s"], "inner")
-    return numbered.select(
-        "conv_id", (F.col("_off") + F.col("_local") - 1).cast("int").alias("chunk_pos"), "chunk"
-    )
+    slice_of = F.floor(F.col("event_pos") / F.lit(CHUNK_SLICE_EVENTS)).cast("long")
+    numbered = number_within(pieces, "conv_id", slice_of, ["event_pos", "node_pos", "key_pos", "elem_pos"], "n")
+    return numbered.select("conv_id", (F.col("n") - 1).cast("int").alias("chunk_pos"), "chunk")
 
 
 def flatten_agent_events(events: DataFrame, profile: Profile) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtrail.functions.numbering import number_within
 from logtrail.functions.text import iso_timestamp, whole_ms_between
 
 # Repair of doubled commas: keep JSON strings (group 1) as they are, delete a
@@ -181,22 +182,13 @@ def reservation_timeline(records: DataFrame) -> DataFrame:
     t = F.col("time")
     slice_us = TIMELINE_SLICE_SECONDS * 1_000_000
     last_slice = F.lit(2**62).cast("long")
-    rows = records.select(
-        "reservationId", "time", "system", "component", "msg", "subscriberCode", "payload_id", "seq",
-        F.when(t.isNull(), last_slice).otherwise(F.floor(F.unix_micros(t) / F.lit(slice_us))).cast("long").alias("_s"),
-    )
-    local = Window.partitionBy("reservationId", "_s").orderBy(t.asc_nulls_last(), F.col("payload_id"), F.col("seq"))
-    rows = rows.withColumn("_local", F.row_number().over(local))
-    before = Window.partitionBy("reservationId").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("reservationId", "_s").agg(F.count(F.lit(1)).alias("_n")).select(
-        "reservationId", "_s", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
-    numbered = rows.join(offsets, ["reservationId", "_s"], "inner")
-    return numbered.select(
-        "reservationId",
-        (F.col("_off") + F.col("_local")).cast("int").alias("step"),
-        "time", "system", "component", "msg", "subscriberCode", "payload_id", "seq",
+    slice_of = F.when(t.isNull(), last_slice).otherwise(F.floor(F.unix_micros(t) / F.lit(slice_us))).cast("long")
+    cols = ["time", "system", "component", "msg", "subscriberCode", "payload_id", "seq"]
+    numbered = number_within(
+        records.select("reservationId", *cols), "reservationId", slice_of,
+        [t.asc_nulls_last(), F.col("payload_id"), F.col("seq")], "step",
     )
+    return numbered.select("reservationId", F.col("step").cast("int").alias("step"), *cols)
 
 
 def _publish_entries(records: DataFrame) -> DataFrame:
