@@ -85,3 +85,34 @@ def test_answer_requests_finishes_with_rule_model(spark, sf01):
     # A request naming a reservation was answered from the trace tool's verdict.
     traced = out.filter(F.col("response").contains("verdict")).count()
     assert traced > 0
+
+
+class _LengthJudge:
+    """A made-up judge: scores by answer length, fails on empty answers."""
+
+    def score(self, question, answer, expected):
+        if not answer:
+            raise ValueError("nothing to judge")
+        return {"correctness": float(answer == expected) if expected else None,
+                "relevance": min(1.0, len(answer) / 100.0), "groundedness": 0.5}
+
+
+def test_judge_with_model_records_errors_per_row(spark, sf01):
+    requests = spark.read.parquet(f"{sf01}/eval_requests.parquet")
+    responses = spark.read.parquet(f"{sf01}/agent_responses.parquet")
+    got = inf.judge_with_model(requests, responses, _LengthJudge()).collect()
+    assert len(got) == responses.count()
+    unanswered = responses.filter("response IS NULL OR response = ''").count()
+    assert sum(1 for r in got if r.error) == unanswered
+    assert all(r.groundedness == 0.5 for r in got if not r.error)
+
+
+def test_answer_requests_stops_at_the_round_cap(spark, sf01):
+    class _AlwaysCalls:
+        def reply(self, history):
+            return {"content": "", "tool_calls": [{"id": f"c{len(history)}", "name": "ops__logs__trace",
+                                                   "args": '{"reservation_id": "X"}'}]}
+
+    out = plans.answer_requests(spark, sf01, model=_AlwaysCalls(), max_rounds=2)
+    rows = out.collect()
+    assert rows and all(not r.finished and r.rounds_run == 2 for r in rows)
