@@ -31,12 +31,15 @@ def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200, steps_per_round: int = 2) -> DataFrame:
     """Group ids for every node of an (accountId, spid) edge list.
 
     Returns node_type, node_id, group_id (least spid of the component) and
-    group_size (nodes in the component). Raises if labels have not settled
-    after ``max_rounds`` rounds, rather than returning partial groups.
+    group_size (nodes in the component). Each round applies
+    ``steps_per_round`` propagation steps before it is checkpointed and
+    checked; labels only decrease, so a round without change is a fixed point.
+    Raises if labels have not settled after ``max_rounds`` rounds, rather than
+    returning partial groups.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("accountId", "spid").distinct().checkpoint()
@@ -44,8 +47,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         # The change flag is computed in the same job that writes the round.
         old = labels.select("spid", F.col("label").alias("old"))
+        step = labels
+        for _ in range(steps_per_round):
+            step = _propagate(edges, step)
         nxt = (
-            _propagate(edges, labels).join(old, "spid")
+            step.join(old, "spid")
             .withColumn("changed", F.col("label") < F.col("old"))
             .drop("old")
             .checkpoint()
