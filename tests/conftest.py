@@ -39,7 +39,7 @@ def sf01(data_root) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="logtrail-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("logtrail-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
