@@ -188,7 +188,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, slices: int = 256) -> DataFram
     run = F.filter("_runs", lambda r: (r["_from"] <= F.col("_rank")) & (F.col("_rank") < r["_from"] + r["_n"]))[0]
     nth = F.col("_rank") - F.col("_run._from")
     return (
-        ranked.join(plan, "length")
+        ranked.join(F.broadcast(plan), "length")  # at most ``capacity`` rows
         .withColumn("_run", run)
         .withColumn("sequence_id", F.col("_run._sequence") + F.floor(nth / F.col("_run._per")))
         .withColumn("offset", F.col("_run._offset") + nth % F.col("_run._per") * F.col("length"))

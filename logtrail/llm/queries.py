@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import chat_format, packing, piece_encoding
+from logtrail.llm import chat_format, packing, piece_encoding, quality
 from logtrail.session import checkpoint_root
 from logtrail.sources.tables import read_table
 
@@ -55,3 +55,15 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def quality_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    found = F.col("quality.measures")
+    return judged.select(
+        "doc_id",
+        *(found[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        "quality.base_failed",
+        "quality.kept",
+    )

@@ -19,7 +19,7 @@ class SegmentStore(dict):
     ``longest`` characters are encoded each time and not kept.
     """
 
-    def __init__(self, encode: Callable[[str], Any], limit: int = 1_000_000, longest: int = 64):
+    def __init__(self, encode: Callable[[str], Any], limit: int = 500_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
