@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import chat_format, packing, piece_encoding, quality
-from logtrail.session import checkpoint_root
+from logtrail.llm import chat_format, near_duplicates, nearest, packing, piece_encoding, quality, sharding, url_rules, warc
+from logtrail.session import checkpoint_root, scratch_path
 from logtrail.sources.tables import read_table
 
 
@@ -67,3 +67,74 @@ def quality_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality.base_failed",
         "quality.kept",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents, and keep one of each group."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents out to shards of nearly equal size, with equal texts together."""
+    checkpoint_root(spark)
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("text_sha256"),
+    )
+    placed = sharding.shard_rows(rows, F.col("text_sha256"), F.col("size"), SHARDS, ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner products, for every hundredth vector."""
+    vectors = nearest.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return nearest.top_products(vectors.withColumn("is_query", F.coalesce(F.col("vec_id") % 100 == 0, F.lit(False))))
+
+
+#: Sites that the web pages may or may not come from.
+SITE_RULES = [
+    url_rules.UrlRule("allow", "com", "/"),
+    url_rules.UrlRule("block", "example.com", "/en/"),
+    url_rules.UrlRule("allow", "www.example.com", "/en/"),
+    url_rules.UrlRule("block", "net", "/es/"),
+    url_rules.UrlRule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the url of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and report on the captures read back.
+
+    Of equal payloads, the page with the largest page_id holds the payload. The row's place
+    in its file makes identifiers unique where a page_id repeats.
+    """
+    row = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload"), row.alias("capture_id"))
+    pages = pages.withColumn("payload_digest", warc.sha1_base32(F.coalesce("payload", F.lit(""))))
+    path = scratch_path(spark, "archives")
+    holders = pages.groupBy("payload_digest").agg(F.max(F.struct("page_id", "capture_id")).alias("holder")).checkpoint()
+    captures = pages.join(holders, "payload_digest").withColumn("refers_to", F.nullif("holder.capture_id", "capture_id"))
+    warc.write_archives(captures, path)
+
+    def page(uri: str) -> Column:
+        return F.try_element_at(F.split(uri, ":"), F.lit(3)).try_cast("long")
+
+    read = warc.assemble_captures(warc.read_archives(spark, path, content=False))
+    return read.select(
+        page("capture_id").alias("page_id"),
+        *(f"response.{name}" for name in ("payload_bytes", "payload_digest", "record_type")),
+        page("response.refers_to").alias("refers_to"),
+    )
