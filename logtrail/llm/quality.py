@@ -53,7 +53,7 @@ RULES = (
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` worked out once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda v: body(v))[0]
 
 
 def _repeated_words(words: Column) -> Column:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import chat_format, near_duplicates, nearest, packing, piece_encoding, quality, sharding, url_rules, warc
+from logtrail.llm import chat_format, near_duplicates, nearest, packing, personal_data, piece_encoding, quality, sharding, url_rules, warc
 from logtrail.session import checkpoint_root, scratch_path
 from logtrail.sources.tables import read_table
 
@@ -19,14 +19,19 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document, as token pieces, in sequences of at most 2048 tokens."""
-    checkpoint_root(spark)
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Place documents, as token pieces, in sequences of at most 2048 tokens."""
+    checkpoint_root(documents.sparkSession)
+    pieces = packing.token_pieces(documents, _tokenizer_file("word_bpe_49k.json"))
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents for training."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
 def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document encoded with a SentencePiece vocabulary and decoded again."""
     encoded = piece_encoding.encode_documents(read_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
@@ -138,3 +143,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"response.{name}" for name in ("payload_bytes", "payload_digest", "record_type")),
         page("response.refers_to").alias("refers_to"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and place the personal data in every document."""
+    documents = read_table(spark, data_dir, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = personal_data.find_personal_data(documents)
+    counts = [
+        F.size(F.filter("strict", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.written(F.col("strict")), 256).alias("base_sha256"),
+        personal_data.written(F.col("spans")).alias("spans"),
+    )
