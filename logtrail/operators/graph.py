@@ -1,13 +1,9 @@
-"""Connected components of the account-property link graph.
+"""Connected components by least labels, for graphs with hubs and long chains alike.
 
-Min-label propagation on the bipartite graph, with pointer jumping: each
-round, accounts take the least label of their properties, properties the least
-label of their accounts, and then every property jumps to the label of its
-label. Labels are property ids and only ever decrease, so a component ends
-labelled by its least property. Every round is a pair of joins keyed by node
-id (never by component), so one giant component does not concentrate work in
-one task. Each round's labels are checkpointed to the session's checkpoint
-folder to keep lineage short and to survive lost executors.
+Every round, a node takes the least label among its neighbours, and then the label
+of the node that its label names, which halves the way that is left. Both joins read
+checkpointed tables, so adaptive execution can split the rows of a hub or of a giant
+component over several tasks. Labels only ever fall, so the rounds come to an end.
 """
 
 from __future__ import annotations
@@ -18,54 +14,52 @@ from pyspark.sql import functions as F
 from logtrail.session import checkpoint_root
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    # labels: (spid, label). Accounts take the least label of their properties...
-    acc = edges.join(labels, "spid").groupBy("accountId").agg(F.min("label").alias("label"))
-    # ...properties the least label of their accounts...
-    prop = edges.join(acc, "accountId").groupBy("spid").agg(F.min("label").alias("label"))
-    # ...then jump to the label of their label.
-    hop = prop.select(F.col("spid").alias("via"), F.col("label").alias("hop"))
-    return (
-        prop.join(hop, prop["label"] == hop["via"], "left")
-        .select("spid", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-    )
-
+def components(edges: DataFrame) -> DataFrame:
+    """The component of every node of an edge list.
 
-def connected_components(edges: DataFrame, max_rounds: int = 200, steps_per_round: int = 2) -> DataFrame:
-    """Group ids for every node of an (accountId, spid) edge list.
-
-    Returns node_type, node_id, group_id (least spid of the component) and
-    group_size (nodes in the component). Each round applies
-    ``steps_per_round`` propagation steps before it is checkpointed and
-    checked; labels only decrease, so a round without change is a fixed point.
-    Raises if labels have not settled after ``max_rounds`` rounds, rather than
-    returning partial groups.
+    The first two columns of ``edges`` are the ends of each edge, of one orderable
+    type; direction, loops and repeats don't matter, and edges with a null end are
+    left out. Returns node and component, the least node that it is linked with.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.select("accountId", "spid").distinct().checkpoint()
-    labels = edges.select("spid").distinct().withColumn("label", F.col("spid")).checkpoint()
-    for _ in range(max_rounds):
-        # The change flag is computed in the same job that writes the round.
-        old = labels.select("spid", F.col("label").alias("old"))
-        step = labels
-        for _ in range(steps_per_round):
-            step = _propagate(edges, step)
-        nxt = (
-            step.join(old, "spid")
-            .withColumn("changed", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint()
+    a, b = edges.columns[:2]
+    edges = edges.select(F.col(a).alias("node"), F.col(b).alias("other")).dropna()
+    edges = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct().checkpoint()
+    labels = edges.groupBy("node").agg(F.min("other").alias("near"))
+    labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
+    while True:
+        heard = (
+            edges.join(labels.withColumnRenamed("node", "other"), "other")
+            .groupBy("node")
+            .agg(F.min("component").alias("heard"))
         )
-        labels = nxt.select("spid", "label")
-        if nxt.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    acc = edges.join(labels, "spid").groupBy("accountId").agg(F.min("label").alias("group_id"))
-    nodes = labels.select(
-        F.lit("property").alias("node_type"), F.col("spid").alias("node_id"), F.col("label").alias("group_id")
-    ).unionByName(
-        acc.select(F.lit("account").alias("node_type"), F.col("accountId").alias("node_id"), "group_id")
+        nearer = labels.join(heard, "node").select(
+            "node", F.col("component").alias("old"), F.least("component", "heard").alias("via")
+        ).checkpoint()
+        jump = nearer.select(F.col("node").alias("via"), F.col("via").alias("component"))
+        stepped = nearer.join(jump, "via").select("node", "component", (F.col("component") < F.col("old")).alias("changed")).checkpoint()
+        labels = stepped.select("node", "component")
+        if stepped.filter("changed").isEmpty():
+            return labels
+
+
+def customer_groups(links: DataFrame) -> DataFrame:
+    """Groups of accounts and properties that are linked, directly or through others.
+
+    ``links`` has accountId and spid; either may be null where a row only names the
+    other. Returns node_type, node_id, group_id (least property of the group) and
+    group_size.
+    """
+    account = F.concat(F.lit("a"), "accountId")
+    of_property = F.concat(F.lit("p"), "spid")
+    found = components(links.select(account.alias("a"), of_property.alias("b")))
+    groups = found.groupBy("component").agg(
+        F.min(F.when(F.col("node").startswith("p"), F.substr("node", F.lit(2)))).alias("group_id"),
+        F.count(F.lit(1)).alias("group_size"),
+    ).checkpoint()
+    return found.join(groups, "component").select(
+        F.when(F.col("node").startswith("p"), "property").otherwise("account").alias("node_type"),
+        F.substr("node", F.lit(2)).alias("node_id"),
+        "group_id",
+        "group_size",
     )
-    sizes = nodes.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return nodes.join(sizes, "group_id").select("node_type", "node_id", "group_id", "group_size")
