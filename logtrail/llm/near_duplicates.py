@@ -7,9 +7,13 @@ chunk is filed once for each symbol left out. Pairs further apart mostly meet as
 at a similarity of 0.75, all but one in 10,000 do. Every link is then confirmed on the
 full shingle sets.
 
-Buckets never emit all of their pairs. Members are first compared with one of them,
-which joins most buckets into one group; only members that are still in different
-groups are compared with each other.
+Buckets never emit all of their pairs. Members are first compared with the most central
+of them, the one that meets most others in all of its buckets; among copies with small
+changes that is the original. This joins most buckets into one group, and only members
+that are still in different groups are compared with each other, once for each pair.
+The comparison itself leaves out nearly all that aren't similar enough: the parities of
+a set's members, counted in 1,024 cells, differ between two sets in no more cells than
+they have members apart.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from logtrail.operators.graph import components
 from logtrail.session import checkpoint_root
 
-WORDS, SHARE = 5, 75
+WORDS, SHARE, CELLS = 5, 75, 1024
 CHUNKS, SYMBOLS = 12, 6
 #: Signatures further apart than this are taken for different without a look at the sets. At a
 #: similarity of 0.75, one pair in three million is.
@@ -104,6 +108,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (symbols << (8 * np.arange(SYMBOLS))).sum(2)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``CELLS`` bits for each set, as 64-bit integers: whether a cell holds an odd number of members."""
+    cell = np.concatenate([(s & np.uint64(CELLS - 1)).astype(np.int64) + i * CELLS for i, s in enumerate(sets)])
+    odd = np.bincount(cell, minlength=len(sets) * CELLS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), CELLS // 64)
+
+
 def _batches(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(batch), rows):
         yield batch.slice(at, rows)
@@ -115,24 +126,27 @@ def _fingerprint(found: np.ndarray) -> bytes:
 
 
 _CHUNK_NAMES = [f"c{i}" for i in range(CHUNKS)]
+_PARITY_NAMES = [f"p{i}" for i in range(CELLS // 64)]
+_NAMES = [*_CHUNK_NAMES, *_PARITY_NAMES]
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in _batches(whole):
             sets = shingle_sets(batch.column(2).to_pylist())
-            chunks = np.zeros((len(sets), CHUNKS), np.int64)
+            sketch = np.zeros((len(sets), len(_NAMES)), np.int64)
             if full := [i for i, s in enumerate(sets) if len(s)]:
-                chunks[full] = signatures([sets[i] for i in full])
+                some = [sets[i] for i in full]
+                sketch[full] = np.concatenate([signatures(some), parities(some)], 1)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     batch.column(1),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
-                    *(pa.array(chunks[:, i]) for i in range(CHUNKS)),
+                    *map(pa.array, sketch.T.copy()),
                 ],
-                names=["row", "doc_id", "n_shingles", "class", *_CHUNK_NAMES],
+                names=["row", "doc_id", "n_shingles", "class", *_NAMES],
             )
 
 
@@ -155,14 +169,28 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def _distance(a: str, b: str) -> Column:
-    """Symbols in which two signatures differ."""
+def _differences(a: str, b: str) -> list[Column]:
+    """Symbols in which two signatures differ, by chunk."""
     low, high = int("7f" * SYMBOLS, 16), int("80" * SYMBOLS, 16)
-    total = F.lit(0)
-    for name in _CHUNK_NAMES:
-        x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        total = total + F.bit_count((x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(high)))
-    return total
+    each = [F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")) for name in _CHUNK_NAMES]
+    return [F.bit_count((x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(high))) for x in each]
+
+
+def _may_link(a: str, b: str) -> Column:
+    """False for pairs whose parities show that they aren't similar enough, or whose signatures are far apart."""
+    apart = [F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _PARITY_NAMES]
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((100 + SHARE) * sum(apart, F.lit(0)) <= (100 - SHARE) * sizes) & (sum(_differences(a, b), F.lit(0)) <= FAR)
+
+
+def _first_meeting(key: Column, a: str, b: str) -> Column:
+    """Whether ``key`` is the first of the keys under which two signatures meet."""
+    apart, chunk, left_out = _differences(a, b), F.shiftright(key, 48) / SYMBOLS, F.shiftright(key, 48) % SYMBOLS
+    first = F.lit(False)
+    for i in reversed(range(CHUNKS)):
+        # Equal chunks meet under all of their keys, chunks with one difference under one.
+        first = F.when(apart[i] == 0, (F.floor(chunk) == i) & (left_out == 0)).when(apart[i] == 1, F.floor(chunk) == i).otherwise(first)
+    return first
 
 
 def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -190,36 +218,41 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    schema = "row long, doc_id long, n_shingles long, class binary, " + ", ".join(f"{c} long" for c in _CHUNK_NAMES)
+    schema = "row long, doc_id long, n_shingles long, class binary, " + ", ".join(f"{c} long" for c in _NAMES)
     signed = rows.mapInArrow(_sign, schema).checkpoint()
     classes = signed.filter("class is not null").groupBy("class").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("least"), *(F.min(c).alias(c) for c in _CHUNK_NAMES)
+        F.min("row").alias("node"), F.min("doc_id").alias("least"), *(F.min(c).alias(c) for c in ["n_shingles", *_NAMES])
     ).checkpoint()
 
     filed = classes.select("node", F.explode(_keys()).alias("key"))
-    shared = filed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    members = filed.join(shared.select("key", "first").checkpoint(), "key").checkpoint()
-    signature = classes.select("node", *_CHUNK_NAMES)
+    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+    members = filed.join(shared, "key").checkpoint()
+    central = members.groupBy("node").agg(F.sum("n").alias("met")).checkpoint()
+    centres = members.join(central, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("most"))
+    members = members.join(centres.select("key", F.col("most.node").alias("centre")).checkpoint(), "key").drop("n").checkpoint()
+    signature = classes.select("node", "n_shingles", *_NAMES)
 
     def near(pairs: DataFrame) -> DataFrame:
-        a, b = (signature.withColumnRenamed("node", end).alias(end) for end in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").filter(_distance("a", "b") <= FAR).select("a", "b")
+        a, b = signature.alias("a"), signature.alias("b")
+        joined = pairs.alias("pair").join(a, F.col("pair.a") == F.col("a.node"))
+        return joined.join(b, (F.col("pair.b") == F.col("b.node")) & _may_link("a", "b")).select("pair.a", "pair.b")
 
-    stars = members.filter("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(near(stars), rows)
     grouped = members.join(components(links), "node", "left").select(
-        "key", "first", "node", F.coalesce("component", "node").alias("component")
+        "key", "centre", "node", F.coalesce("component", "node").alias("component")
     ).checkpoint()
     mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    apart = grouped.filter("node > first").join(mixed.select("key").checkpoint(), "key").join(signature, "node").checkpoint()
+    apart = grouped.filter("node != centre").join(mixed.select("key").checkpoint(), "key").join(signature, "node").checkpoint()
     a, b = apart.alias("a"), apart.alias("b")
     rest = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.component") != F.col("b.component"))
-        & (_distance("a", "b") <= FAR),
-    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+        & _may_link("a", "b")
+        & _first_meeting(F.col("a.key"), "a", "b"),
+    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     found = components(links.unionByName(_confirmed(rest, rows)))
 
     named = found.join(classes.select("node", "least"), "node").checkpoint()
