@@ -44,6 +44,16 @@ def hours_between(start: Column, end: Column) -> Column:
     return micros_between(start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
+def json_object(text: Column) -> Column:
+    """``text`` if it is exactly one JSON object, else null.
+
+    JSON functions read the first value and ignore what follows; inside brackets, text
+    after the object or a second one makes the whole unreadable.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(text.rlike(r"^\s*\{") & alone, text)
+
+
 def is_blank(text: Column) -> Column:
     """Empty or only white space."""
     return text.rlike(r"^\s*$")

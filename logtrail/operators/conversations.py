@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from logtrail.functions.numbering import number_within
 from logtrail.functions.text import json_literal as q
-from logtrail.session import bounded_rows, checkpoint_root
+from logtrail.session import checkpoint_root
 
 # Positions per slice when ranking appended messages within a conversation.
 APPEND_SLICE_POSITIONS = 1024
 
-# Upper bound on agent profiles that may be inlined into a plan.
-MAX_PROFILES = 1000
-
 NL = "\n"
 
 
@@ -35,8 +32,8 @@ class Profile:
 
 
 def load_profiles(settings: DataFrame) -> list[Profile]:
-    """Collect the (small, bounded) agent settings table."""
-    rows = bounded_rows(settings.select("profile", "tool_patterns", "prompt"), MAX_PROFILES, "agent settings")
+    """The agent profiles of a settings table: configuration kept by hand, one row per agent."""
+    rows = settings.select("profile", "tool_patterns", "prompt").collect()
     return [
         Profile(r.profile, None if r.tool_patterns is None else tuple(r.tool_patterns), r.prompt) for r in rows
     ]

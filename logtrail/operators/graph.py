@@ -43,12 +43,29 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def customer_groups(links: DataFrame) -> DataFrame:
+def token_links(accounts: DataFrame, properties: DataFrame) -> DataFrame:
+    """Account-property links that join all accounts and properties of each trace token.
+
+    ``accounts`` has traceToken and accountId, ``properties`` traceToken and spid. Every
+    account is linked with the token's least property and every property with its least
+    account, so a busy token gives a link for each of them instead of one for each pair.
+    """
+    checkpoint_root(accounts.sparkSession)
+    accounts, properties = accounts.distinct(), properties.distinct()
+    least_account = accounts.groupBy("traceToken").agg(F.min("accountId").alias("accountId")).checkpoint()
+    least_property = properties.groupBy("traceToken").agg(F.min("spid").alias("spid")).checkpoint()
+    return (
+        accounts.join(least_property, "traceToken").select("accountId", "spid")
+        .unionByName(properties.join(least_account, "traceToken").select("accountId", "spid"))
+        .distinct()
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """Groups of accounts and properties that are linked, directly or through others.
 
-    ``links`` has accountId and spid; either may be null where a row only names the
-    other. Returns node_type, node_id, group_id (least property of the group) and
-    group_size.
+    ``links`` has accountId and spid. Returns node_type, node_id, group_id (least
+    property of the group) and group_size.
     """
     account = F.concat(F.lit("a"), "accountId")
     of_property = F.concat(F.lit("p"), "spid")

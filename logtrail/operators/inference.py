@@ -127,13 +127,16 @@ def generate_replies(messages: DataFrame, profile: Profile, model, model_name: s
 
 
 def pending_calls(messages: DataFrame) -> DataFrame:
-    """Calls of each conversation's last message that have no tool result yet."""
+    """Assistant calls anywhere in a conversation that have no tool result yet.
+
+    ``last_pos`` is the conversation's last position, after which results go.
+    """
     m = distinct_messages(messages)
-    last = m.groupBy("conv_id").agg(F.max(F.struct("pos", "tool_calls")).alias("l"))
-    calls = last.select(
-        "conv_id", F.col("l.pos").alias("last_pos"), F.posexplode("l.tool_calls").alias("call_index", "call")
-    ).select("conv_id", "last_pos", "call_index", F.col("call.id").alias("call_id"),
-             F.col("call.name").alias("name"), F.col("call.args").alias("args"))
+    last = m.groupBy("conv_id").agg(F.max("pos").alias("last_pos"))
+    calls = m.filter(F.col("role") == "assistant").select(
+        "conv_id", "pos", F.posexplode("tool_calls").alias("call_index", "call")
+    ).join(last, "conv_id").select("conv_id", "last_pos", "pos", "call_index", F.col("call.id").alias("call_id"),
+                                   F.col("call.name").alias("name"), F.col("call.args").alias("args"))
     answered = m.filter(F.col("role") == "tool").select("conv_id", F.col("tool_call_id").alias("call_id")).distinct()
     return calls.join(answered, ["conv_id", "call_id"], "left_anti")
 
@@ -176,9 +179,9 @@ def execute_tool_calls(messages: DataFrame, profile: Profile, tools: dict[str, T
     out = errors
     for r in results:
         out = out.unionByName(r)
-    ordered = pend.select("conv_id", "call_id", "name", "last_pos", "call_index")
+    ordered = pend.select("conv_id", "call_id", "name", "last_pos", F.col("pos").alias("call_pos"), "call_index")
     j = out.join(ordered, ["conv_id", "call_id"])
-    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy("call_index", "call_id"))
+    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy("call_pos", "call_index", "call_id"))
     return j.select(
         "conv_id", (F.col("last_pos") + rank).alias("pos"), F.lit("tool").alias("role"), "content",
         F.lit(None).cast("array<struct<id:string,name:string,args:string>>").alias("tool_calls"),
@@ -237,6 +240,7 @@ def answer_requests(requests: DataFrame, profile: Profile, model, tools: dict[st
     )
     if err is not None:
         out = out.join(err.withColumnRenamed("conv_id", "request_id"), "request_id", "left")
+        out = out.withColumn("finished", F.col("finished") & F.col("error").isNull())  # a failed call is no answer
     else:
         out = out.withColumn("error", F.lit(None).cast("string"))
     return out

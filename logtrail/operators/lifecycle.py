@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtrail.functions.text import iso_timestamp, least_first
+from logtrail.functions.text import iso_timestamp, json_object, least_first
+from logtrail.session import checkpoint_root
 
 # Marker phrases that select business lines, and the labels that replace them.
 PROVISIONING_MARKER = "provisioned nxs property product"
@@ -103,7 +104,7 @@ def raw_new_business_requests(raw: DataFrame) -> DataFrame:
     opportunityId, traceToken.
     """
     value = F.col("value")
-    lines = raw.filter(value.contains(NEW_BUSINESS_MARKER))
+    lines = raw.filter(value.contains(NEW_BUSINESS_MARKER)).withColumn("value", json_object(value))
     fields = [F.get_json_object(value, f"$.{k}").alias(k) for k in RAW_REQUEST_KEYS]
     return lines.select(*fields).withColumnRenamed("time", "time_text")
 
@@ -144,9 +145,11 @@ def new_business_events(requests: DataFrame, provisioned: DataFrame) -> DataFram
     msg), nulls last. Because a request's best pairing is always with the least
     ``spid`` of its trace, the provisioning side is first reduced to one row per
     token: the join then produces one row per request instead of the full
-    request x event fan-out, and a hot token cannot blow up the shuffle.
+    request x event fan-out. The reduced side is checkpointed, which lets adaptive
+    execution split the requests of a hot token over several tasks.
     """
-    best = least_spid_per_trace(provisioned).alias("p")
+    checkpoint_root(provisioned.sparkSession)
+    best = least_spid_per_trace(provisioned).checkpoint().alias("p")
     r = requests.alias("r")
     joined = r.join(best, F.col("r.traceToken") == F.col("p.trace_token"), "inner").select(
         "r.time_text", "r.msg", "p.spid", "r.accountId", "r.opportunityId"
@@ -251,6 +254,7 @@ def stage_counts(
     (null counted once) among requests whose token has an event. Law:
     lifecycle = provisioning + billing + tasks + new_business.
     """
+    checkpoint_root(provisioning_logs.sparkSession)
     prov = provisioning_events(provisioning_logs)
     requests = raw_new_business_requests(raw_lines)
     req = requests.groupBy("traceToken", "time_text").agg(F.count(F.lit(1)).alias("n"))
@@ -258,6 +262,7 @@ def stage_counts(
         prov.filter(F.col("trace_token").isNotNull())
         .groupBy(F.col("trace_token").alias("traceToken"))
         .agg(F.count(F.lit(1)).alias("n_events"))
+        .checkpoint()
     )
     matched = req.filter(F.col("traceToken").isNotNull()).join(ev, "traceToken", "inner")
 

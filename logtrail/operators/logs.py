@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtrail.functions.text import is_blank, iso_timestamp, micros_between, whole_ms_between
+from logtrail.functions.text import is_blank, iso_timestamp, json_object, micros_between, whole_ms_between
 
 ERROR_LEVEL = 50
 LATE_AFTER_SECONDS = 3600
@@ -93,19 +93,11 @@ def distinct_properties_daily(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Non-blank line values held by two or more rows: first copy, copies and files.
 
-    Most lines are unique, so the full text is not shuffled up front: a first
-    pass counts a 64-bit hash and the length of each value (a few bytes per
-    row through the shuffle), and only rows whose (hash, length) occurs twice
-    or more are grouped by their exact text. A hash collision only adds a
-    candidate; the exact grouping decides.
+    One scan and one shuffle; copies of a line are merged before the shuffle, so a
+    line that fills many files reaches its task as one row from each of them.
     """
     v = F.col("value")
-    df = lines.filter(~is_blank(v)).select(
-        "file_path", "line_no", "value", F.xxhash64(v).alias("h"), F.length(v).alias("n")
-    )
-    repeated = df.groupBy("h", "n").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= 2).select("h", "n")
-    candidates = df.join(repeated, ["h", "n"], "left_semi")
-    agg = candidates.groupBy("value").agg(
+    agg = lines.filter(~is_blank(v)).groupBy("value").agg(
         F.min(F.struct("file_path", "line_no")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"),
         F.sort_array(F.collect_set("file_path")).alias("files"),
@@ -135,7 +127,7 @@ def line_problems(lines: DataFrame) -> DataFrame:
     time_text = F.get_json_object(value, "$.time")
     readable = time_text.rlike(ISO_DATETIME_PATTERN) & iso_timestamp(time_text).isNotNull()
     reason = (
-        F.when(F.json_object_keys(value).isNull(), "not_json")
+        F.when(json_object(value).isNull(), "not_json")
         .when(time_text.isNull(), "no_time")
         .when(~readable, "bad_time")
         .when(F.get_json_object(value, "$.msg").isNull(), "no_msg")

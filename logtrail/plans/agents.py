@@ -29,10 +29,14 @@ def response_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return ev.response_latency_percentiles(read_table(spark, data_dir, "agent_responses"))
 
 
-def judge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correctness, relevance and groundedness of every recorded answer (lexical judge)."""
-    return ev.judge_responses(read_table(spark, data_dir, "eval_requests"),
-                              read_table(spark, data_dir, "agent_responses"))
+def judge_responses(spark: SparkSession, data_dir: str, judge=None) -> DataFrame:
+    """Correctness, relevance and groundedness of every recorded answer.
+
+    A judging model is any object with ``score(question, answer, expected)``; without
+    one, answers are judged by the words they share with question and expectation.
+    """
+    requests, responses = read_table(spark, data_dir, "eval_requests"), read_table(spark, data_dir, "agent_responses")
+    return inf.judge_with_model(requests, responses, judge) if judge else ev.judge_responses(requests, responses)
 
 
 def trace_tools(spark: SparkSession, data_dir: str) -> dict[str, inf.ToolFn]:

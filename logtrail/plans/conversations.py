@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrail.operators import conversations as cv
 from logtrail.sources.tables import read_table
@@ -19,9 +20,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> list[cv.Profile]:
 
 
 def profile(spark: SparkSession, data_dir: str, name: str = OPS_PROFILE) -> cv.Profile:
-    for p in _profiles(spark, data_dir):
-        if p.name == name:
-            return p
+    for p in cv.load_profiles(read_table(spark, data_dir, "agent_settings").filter(F.col("profile") == name).limit(1)):
+        return p
     raise KeyError(f"no agent profile named {name!r}")
 
 

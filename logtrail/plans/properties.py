@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrail.operators import graph
 from logtrail.operators import lifecycle as lc
@@ -43,7 +44,13 @@ def account_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the account-property link graph."""
-    return graph.connected_components(account_properties(spark, data_dir))
+    requests = lc.raw_new_business_requests(_raw(spark, data_dir)).filter("accountId is not null and traceToken is not null")
+    provisioned = provisioning_events(spark, data_dir).filter(props.is_property(F.col("spid")) & F.col("trace_token").isNotNull())
+    return graph.connected_components(
+        graph.token_links(
+            requests.select("traceToken", "accountId"), provisioned.select(F.col("trace_token").alias("traceToken"), "spid")
+        )
+    )
 
 
 def properties_without_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, checkpoint folder and size-checked broadcasts."""
+"""Session helpers: time zone, checkpoint folder and temporary settings."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -49,36 +49,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a configuration-sized DataFrame, refusing anything larger than ``limit``.
-
-    Used for settings tables (agent profiles) that are inlined into expressions
-    instead of being joined; the check makes the size bound explicit.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what}: more than {limit} rows; refusing to inline it")
-    return rows
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a few-partition input over all cores before CPU-heavy per-row work.
-
-    A table stored as one or two large files scans into one or two tasks; text
-    parsing on it would then use one core. Inputs that already scan into at
-    least as many partitions as the cluster has cores are returned unchanged,
-    so large tables pay no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the duration of a block, then restore the previous values."""

@@ -84,7 +84,7 @@ def read_log_files(spark: SparkSession, glob: str, streaming: bool = True,
     """JSON log files matching ``glob`` with the declared log schema (stream or batch)."""
     use_utc(spark)
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(READ_SCHEMA).option("mode", "PERMISSIVE")
+    reader = reader.schema(READ_SCHEMA).option("mode", "PERMISSIVE").option("lineSep", "\n")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(glob)
@@ -168,13 +168,22 @@ def _type_name(spark: SparkSession, col: Column) -> str:
 def ingest_services(spark: SparkSession, root: str, tables: dict[str, str], checkpoint_dir: str,
                     year: str = "2024", services=BRONZE_SERVICES,
                     locations: dict[str, str] | None = None, small_files: bool = False) -> None:
-    """Ingest each service's files below ``root`` into ``tables[service]``, one checkpoint each."""
+    """Ingest each service's files below ``root`` into ``tables[service]``, one checkpoint each.
+
+    The services' streams run side by side.
+    """
     for service in services:
-        ingest_service(
-            spark, service_glob(root, service, year), tables[service],
-            f"{checkpoint_dir.rstrip('/')}/{service}", root=root_parent(root),
-            location=(locations or {}).get(service), small_files=small_files,
-        )
+        create_bronze_table(spark, tables[service], location=(locations or {}).get(service))
+    with session_conf(spark, SMALL_FILE_SETTINGS if small_files else {}):
+        running = [
+            start_bronze_stream(
+                spark, service_glob(root, service, year), tables[service],
+                f"{checkpoint_dir.rstrip('/')}/{service}", root_parent(root),
+            )
+            for service in services
+        ]
+        for query in running:
+            query.awaitTermination()
 
 
 def root_parent(root: str) -> str:
@@ -185,7 +194,7 @@ def root_parent(root: str) -> str:
 def start_raw_lines_stream(spark: SparkSession, glob: str, table: str, checkpoint: str,
                            root: str | None = None) -> StreamingQuery:
     """Start appending every line of the matching files, unparsed, to ``table``."""
-    lines = spark.readStream.text(glob)
+    lines = spark.readStream.option("lineSep", "\n").text(glob)
     df = lines.select("value", relative_path(F.col("_metadata.file_path"), root).alias("record_file_path"))
     return (
         df.writeStream.format("parquet")

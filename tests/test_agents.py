@@ -70,9 +70,9 @@ def test_model_errors_are_recorded_per_row(spark):
 
 
 def test_execute_tool_calls_answers_each_pending_call(spark, sf01):
-    from logtrail.plans.conversations import _messages
+    from logtrail.plans.conversations import pending_tool_calls
 
-    pending = inf.pending_calls(_messages(spark, sf01)).select("conv_id", "call_id").distinct()
+    pending = pending_tool_calls(spark, sf01).select("conv_id", "call_id").distinct()
     results = plans.execute_tool_calls(spark, sf01)
     assert results.select("conv_id", "tool_call_id").distinct().count() == pending.count() == results.count()
 

@@ -55,3 +55,14 @@ def test_service_folders(spark):
     bill = [r.p for r in df.filter(path_in_service(F.col("p"), "billing")).collect()]
     assert prov == [paths[0]]
     assert bill == [paths[3]]
+
+
+def test_json_object_is_strict(spark):
+    from pyspark.sql import functions as F
+
+    from logtrail.functions.text import json_object
+
+    # Made-up lines: only the first two are exactly one JSON object.
+    lines = ['{"a": 1}', ' {"a": {"b": []}} ', '{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "[]", '[{"a": 1}]', "3", "", None]
+    got = spark.createDataFrame([(v,) for v in lines], "v string").select(json_object(F.col("v")).alias("o")).collect()
+    assert [r.o for r in got] == [*lines[:2], *[None] * 8]

@@ -139,3 +139,16 @@ def test_preview_ranks_a_full_order(spark):
     full = sorted((r.time, r.spid) for r in timeline.select("time", "spid").collect())
     assert keys == full[:20]
     assert timeline.filter(F.col("spid") == "").count() == 0
+
+
+def test_most_requests_on_one_token(spark):
+    from logtrail.operators.lifecycle import new_business_events
+
+    # Made-up requests, nine tenths of them on one trace token.
+    requests = spark.range(2000).selectExpr(
+        "concat('2024-05-01T00:00:00.', lpad(id, 6, '0'), 'Z') as time_text", "'m' as msg", "'a' as accountId",
+        "'o' as opportunityId", "if(id % 10 = 0, concat('t', id), 'hot') as traceToken",
+    )
+    provisioned = spark.createDataFrame([("p2", "hot"), ("p1", "hot"), ("p3", "t10")], "spid string, trace_token string")
+    got = new_business_events(requests, provisioned).groupBy("spid").count().collect()
+    assert {r["spid"]: r["count"] for r in got} == {"p1": 1800, "p3": 1}
