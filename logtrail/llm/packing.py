@@ -37,7 +37,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._words = SegmentStore(self._word)
+        self._words = SegmentStore(self._word, limit=1_000_000)
 
     def _word(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():

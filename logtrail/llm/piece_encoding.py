@@ -57,8 +57,8 @@ class PieceEncoder:
             if shorter := next((p for p in starts if p in reachable or len(p) == 1), None):
                 self._shorter[piece] = shorter
         self._matches.make_automaton()
-        self._fits = SegmentStore(lambda pair: self._merge("".join(pair)) == list(pair))
-        self._segments = SegmentStore(self._encode_segment)
+        self._fits = SegmentStore(lambda pair: self._merge("".join(pair)) == list(pair), limit=200_000)
+        self._segments = SegmentStore(self._encode_segment, limit=400_000)
 
     def _merge(self, text: str) -> list[str]:
         """Merge neighbours, the best-scored piece first and the leftmost among equals.
