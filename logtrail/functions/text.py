@@ -44,14 +44,21 @@ def hours_between(start: Column, end: Column) -> Column:
     return micros_between(start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
+def _one_json_value(text: Column, opening: str) -> Column:
+    # JSON functions read the first value and ignore what follows; inside brackets, text
+    # after the value or a second one makes the whole unreadable.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(text.rlike(rf"^\s*\{opening}") & alone, text)
+
+
 def json_object(text: Column) -> Column:
-    """``text`` if it is exactly one JSON object, else null.
+    """``text`` if it is exactly one JSON object, else null."""
+    return _one_json_value(text, "{")
 
-    JSON functions read the first value and ignore what follows; inside brackets, text
-    after the object or a second one makes the whole unreadable.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(text.rlike(r"^\s*\{") & alone, text)
+
+def json_array(text: Column) -> Column:
+    """``text`` if it is exactly one JSON array, else null."""
+    return _one_json_value(text, "[")
 
 
 def is_blank(text: Column) -> Column:

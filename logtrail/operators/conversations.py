@@ -334,6 +334,19 @@ def _render_event_message(text: Column, patterns: Column) -> Column:
     return F.concat(F.coalesce(rendered, F.lit("")), F.lit(NL + NL))
 
 
+def _node_entries(text: Column) -> Column:
+    # Key, value and is_list of each entry. Values lose their quotes when read as text, so
+    # their kinds are read beside them: a string is no list, even if it holds one.
+    none = F.from_json(F.lit("{}"), "map<string,variant>")
+    kinds = F.map_values(F.coalesce(F.from_json(text, "map<string,variant>"), none))
+
+    def entry(kv: Column, kind: Column) -> Column:
+        is_list = F.coalesce(F.schema_of_variant(kind).startswith("ARRAY"), F.json_array_length(kv["value"]).isNotNull())
+        return F.struct(kv["key"].alias("key"), kv["value"].alias("value"), is_list.alias("is_list"))
+
+    return F.zip_with(F.map_entries(F.from_json(text, "map<string,string>")), kinds, entry)
+
+
 def agent_event_pieces(events: DataFrame, profile: Profile) -> DataFrame:
     """Text chunks of agent output events under one profile, keyed by their place.
 
@@ -353,15 +366,14 @@ def agent_event_pieces(events: DataFrame, profile: Profile) -> DataFrame:
     )
     keys = nodes.select(
         "conv_id", "event_pos", "node_pos",
-        F.posexplode(F.map_entries(F.from_json(F.col("node.value"), "map<string,string>"))).alias("key_pos", "kv"),
+        F.posexplode(_node_entries(F.col("node.value"))).alias("key_pos", "kv"),
     )
-    is_list = F.json_array_length(F.col("kv.value")).isNotNull()
-    lists = keys.filter(is_list).select(
+    lists = keys.filter("kv.is_list").select(
         "conv_id", "event_pos", "node_pos", "key_pos",
         F.posexplode(F.from_json(F.col("kv.value"), "array<string>")).alias("elem_pos", "text"),
         F.lit(True).alias("is_message"),
     )
-    scalars = keys.filter(~is_list).select(
+    scalars = keys.filter(~F.coalesce("kv.is_list", F.lit(False))).select(
         "conv_id", "event_pos", "node_pos", "key_pos", F.lit(0).alias("elem_pos"),
         F.coalesce(F.col("kv.value"), F.lit("null")).alias("text"), F.lit(False).alias("is_message"),
     )

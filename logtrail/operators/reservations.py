@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrail.functions.numbering import number_within
-from logtrail.functions.text import iso_timestamp, whole_ms_between
+from logtrail.functions.text import iso_timestamp, json_array, whole_ms_between
 
 # Repair of doubled commas: keep JSON strings (group 1) as they are, delete a
 # comma that is followed, after optional white space, by another comma.
@@ -46,10 +46,18 @@ def repair_payload(payload: Column) -> Column:
 
 
 def _as_array(text: Column) -> Column:
-    # A readable JSON array, or null. from_json ignores text after the array,
-    # so the text must also end with the closing bracket.
-    arr = F.from_json(text, "array<string>")
-    return F.when(text.rlike(r"\]\s*$"), arr)
+    return F.from_json(json_array(text), "array<string>")
+
+
+def _records(text: Column) -> Column:
+    # Elements lose their quotes when read as text, so their kinds are read
+    # beside them: a string is no record, even if it holds one.
+    none = F.from_json(F.lit("[]"), "array<variant>")
+    kinds = F.coalesce(F.from_json(text, "array<variant>"), none)
+    return F.zip_with(
+        _as_array(text), kinds,
+        lambda e, kind: F.when(~F.coalesce(F.schema_of_variant(kind) == "STRING", F.lit(False)), F.from_json(e, _RAW_SCHEMA)),
+    )
 
 
 def explode_payloads(payloads: DataFrame) -> DataFrame:
@@ -60,11 +68,11 @@ def explode_payloads(payloads: DataFrame) -> DataFrame:
     array gives one such row with ``parse_error`` false.
 
     Each element is parsed once into the full record struct inside the array
-    (``transform``), so the fields are read after the explode from one parse
-    rather than by one JSON parse per field.
+    (``zip_with``), so the fields are read after the explode from one parse
+    rather than by one JSON parse per field. An element that is not an object
+    has all fields null.
     """
-    arr = _as_array(repair_payload(F.col("payload")))
-    recs = F.transform(arr, lambda e: F.from_json(e, _RAW_SCHEMA))
+    recs = _records(repair_payload(F.col("payload")))
     exploded = payloads.select("payload_id", recs.alias("recs")).select(
         "payload_id",
         F.col("recs").isNull().alias("parse_error"),
