@@ -15,29 +15,37 @@ from logtrail.session import scratch_path
 from logtrail.sources.tables import read_table
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Every document as one struct beside its place in the table.
+
+    Places tell rows apart where doc_ids are repeated or null, and no column of the
+    documents can clash with those that a stage adds.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.judge_quality(docs).filter("quality.kept").select(docs.columns)
+    """Drop documents that fail the quality rules, those without text included."""
+    return docs.filter(quality.judgement(F.col("text"))["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates.
-
-    Rows are told apart by their place in the table, so this holds for repeated and null doc_ids too.
-    """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return rows.join(groups.filter("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    """Keep one document of every group of near-duplicates, and every document without words."""
+    rows = _rows(docs)
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    return rows.join(groups.filter("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets in every text by their kind."""
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    found = personal_data.find_personal_data(rows.select("row", "text")).filter(F.size("spans") > 0).select("row", "spans").checkpoint()
-    text = F.when(F.col("spans").isNotNull(), personal_data.redacted(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    hidden = rows.join(found, "row", "left").withColumn("text", text)
-    return hidden.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))).select(
-        *(F.col(c).cast(t).alias(c) for c, t in docs.dtypes)
+    """Replace personal data and secrets in every text by their kind; other texts, null ones included, stay as they are."""
+    rows = _rows(docs)
+    found = personal_data.find_personal_data(rows.select("row", F.col("doc.text").alias("text")))
+    found = found.filter(F.size("spans") > 0).select("row", "spans").checkpoint()
+    text = personal_data.redacted(F.col("doc.text"), F.col("spans"))
+    changed = rows.join(found, "row", "left").withColumn("text", F.when(F.col("spans").isNotNull(), text))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return changed.select(
+        *(F.coalesce(new[c].cast(t), F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c, t in docs.dtypes)
     )
 
 

@@ -122,17 +122,25 @@ def passes(found: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return verdict
 
 
-def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add a struct ``quality`` to every row: the measures, base_failed and kept.
+def judgement(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Struct of the measures, base_failed and kept for one text.
 
     A document fails the base rules with fewer than 10 words, or if over a fifth of
     its words lie in repeated passages of five words; it is kept if it doesn't and
-    meets all of ``rules``. An empty or null text fails. Every row stays, repeated
-    ones included, and all other columns are untouched.
+    meets all of ``rules``. An empty or null text fails.
     """
 
     def judged(m: Column) -> Column:
         failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
         return F.struct(m.alias("measures"), failed.alias("base_failed"), (~failed & passes(m, rules)).alias("kept"))
 
-    return documents.withColumn("quality", let(measures(F.col("text")), judged))
+    return let(measures(text), judged)
+
+
+def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add the ``judgement`` of its text to every row, as ``quality``.
+
+    Every row stays, repeated ones included. A column that is already called quality
+    is replaced; all others are untouched.
+    """
+    return documents.withColumn("quality", judgement(F.col("text"), rules))

@@ -192,9 +192,10 @@ def shard_rows(rows: DataFrame, group: Column, size: Column, shards: int, order:
 
     Rows with equal ``group`` share a shard. ``rows`` should be cheap to read again, and
     ``order`` names the columns that put a shard's rows in order within ``slices`` slices.
+    Columns of ``rows`` that are already called shard or slot are replaced.
     """
-    keyed = rows.withColumn("_group", group).withColumn("_size", size).checkpoint()
-    dealt = shard_groups(keyed, "_group", "_size", shards).checkpoint()
-    placed = keyed.join(dealt, keyed["_group"].eqNullSafe(dealt["key"])).drop("key", "_group", "_size")
+    keyed = rows.drop("shard", "slot").withColumn("_group", group).withColumn("_size", size).checkpoint()
+    dealt = shard_groups(keyed, "_group", "_size", shards).withColumnRenamed("key", "_key").checkpoint()
+    placed = keyed.join(dealt, keyed["_group"].eqNullSafe(dealt["_key"])).drop("_key", "_group", "_size")
     numbered = number_within(placed, "shard", F.pmod(F.xxhash64(*order), F.lit(slices)), order, "slot")
     return numbered.withColumn("slot", F.col("slot").cast("long") - 1)
