@@ -26,14 +26,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtrail.operators.conversations import Profile, distinct_messages, tool_matches, _patterns_literal
 from logtrail.session import checkpoint_root
 
 REPLY_SCHEMA = (
-    "conv_id long, content string, tool_calls array<struct<id string, name string, args string>>, error string"
+    "conv_id long, last_pos long, content string, tool_calls array<struct<id string, name string, args string>>, error string"
 )
 
 ToolFn = Callable[[DataFrame], DataFrame]
@@ -71,7 +71,8 @@ def _reply_batches(model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for conv_id, history in zip(pdf["conv_id"], pdf["history"]):
+            for conv_id, last_pos, history in zip(pdf["conv_id"], pdf["last_pos"], pdf["history"]):
+                place = {"conv_id": conv_id, "last_pos": last_pos}
                 items = [
                     {"role": h["role"], "content": h["content"],
                      "tool_calls": list(h["tool_calls"]) if h["tool_calls"] is not None else []}
@@ -83,11 +84,10 @@ def _reply_batches(model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
                         {"id": c.get("id"), "name": c.get("name"), "args": c.get("args")}
                         for c in (r.get("tool_calls") or [])
                     ]
-                    out.append({"conv_id": conv_id, "content": r.get("content"), "tool_calls": calls, "error": None})
+                    out.append({**place, "content": r.get("content"), "tool_calls": calls, "error": None})
                 except Exception as exc:  # recorded per row
-                    out.append({"conv_id": conv_id, "content": None, "tool_calls": None,
-                                "error": f"{type(exc).__name__}: {exc}"})
-            yield pd.DataFrame(out, columns=["conv_id", "content", "tool_calls", "error"])
+                    out.append({**place, "content": None, "tool_calls": None, "error": f"{type(exc).__name__}: {exc}"})
+            yield pd.DataFrame(out, columns=["conv_id", "last_pos", "content", "tool_calls", "error"])
 
     return run
 
@@ -109,10 +109,14 @@ def histories(messages: DataFrame, profile: Profile) -> DataFrame:
 
 
 def generate_replies(messages: DataFrame, profile: Profile, model, model_name: str | None = None) -> DataFrame:
-    """One new assistant message per conversation, with the model error (if any) per row."""
-    h = histories(messages, profile)
-    replies = h.select("conv_id", "history").mapInPandas(_reply_batches(model), REPLY_SCHEMA)
-    return replies.join(h.select("conv_id", "last_pos"), "conv_id").select(
+    """One new assistant message per conversation, with the model error (if any) per row.
+
+    The replies are checkpointed, so using the result again doesn't call the model again.
+    """
+    checkpoint_root(messages.sparkSession)
+    h = histories(messages, profile).select("conv_id", "last_pos", "history")
+    replies = h.mapInPandas(_reply_batches(model), REPLY_SCHEMA).checkpoint()
+    return replies.select(
         "conv_id",
         (F.col("last_pos") + 1).alias("pos"),
         F.lit("assistant").alias("role"),
@@ -157,6 +161,21 @@ def reservation_trace_tool(explained: DataFrame) -> ToolFn:
     return run
 
 
+def catalog_tools(spark: SparkSession, profile: Profile) -> dict[str, ToolFn]:
+    """Tools for the user-defined functions of the current schema and session that the profile admits, by their names.
+
+    Such a function takes the arguments of a call as JSON text and returns the result
+    as text. An error inside it fails the job, so it should return errors as text too.
+    """
+
+    def tool(function: str) -> ToolFn:
+        return lambda calls: calls.select("conv_id", "call_id", F.call_function(function, F.col("args")).cast("string").alias("content"))
+
+    name = F.substring_index("function", ".", -1)
+    functions = spark.sql("SHOW USER FUNCTIONS").filter(tool_matches(name, _patterns_literal(profile.tool_patterns)))
+    return {r["name"]: tool(r["function"]) for r in functions.select("function", name.alias("name")).collect()}
+
+
 def execute_tool_calls(messages: DataFrame, profile: Profile, tools: dict[str, ToolFn]) -> DataFrame:
     """Run the profile's admitted tools for every pending call: one tool message per call id.
 
@@ -218,7 +237,7 @@ def answer_requests(requests: DataFrame, profile: Profile, model, tools: dict[st
     rounds = 0
     for rounds in range(1, max_rounds + 1):
         unfinished = state.join(active, "conv_id", "left_semi")
-        replies = generate_replies(unfinished, profile, model).checkpoint()
+        replies = generate_replies(unfinished, profile, model)
         err = replies.filter(F.col("error").isNotNull()).select("conv_id", "error")
         errors = err if errors is None else errors.unionByName(err)
         state = state.unionByName(replies.select(*MESSAGE_COLUMNS))

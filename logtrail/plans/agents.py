@@ -8,6 +8,7 @@ from logtrail.operators import evaluation as ev
 from logtrail.operators import inference as inf
 from logtrail.plans.conversations import profile
 from logtrail.plans.reservations import _explained
+from logtrail.session import checkpoint_root
 from logtrail.sources.tables import read_table
 
 TRACE_TOOLS = ("ops__logs__trace", "ops__logs__trace_v2")
@@ -41,10 +42,16 @@ def judge_responses(spark: SparkSession, data_dir: str, judge=None) -> DataFrame
 
 def trace_tools(spark: SparkSession, data_dir: str) -> dict[str, inf.ToolFn]:
     """The reservation trace lookup, offered under both trace tool names."""
-    tool = inf.reservation_trace_tool(_explained(spark, data_dir))
+    checkpoint_root(spark)
+    tool = inf.reservation_trace_tool(_explained(spark, data_dir).select("reservationId", "verdict").checkpoint())
     return {name: tool for name in TRACE_TOOLS}
 
 
+def all_tools(spark: SparkSession, data_dir: str) -> dict[str, inf.ToolFn]:
+    """The trace lookup and the functions that the ops profile admits; one named like a trace tool replaces it."""
+    return trace_tools(spark, data_dir) | inf.catalog_tools(spark, profile(spark, data_dir))
+
+
 def generate_replies(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """One assistant reply per stored conversation from the ops profile's model."""
     ops = profile(spark, data_dir)
@@ -55,13 +62,13 @@ def generate_replies(spark: SparkSession, data_dir: str, model=None) -> DataFram
 def execute_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tool messages for every pending call of the stored conversations (ops profile)."""
     return inf.execute_tool_calls(read_table(spark, data_dir, "chat_messages"), profile(spark, data_dir),
-                                  trace_tools(spark, data_dir))
+                                  all_tools(spark, data_dir))
 
 
 def answer_requests(spark: SparkSession, data_dir: str, model=None, max_rounds: int = 4) -> DataFrame:
-    """Answer every evaluation request with the ops agent and the trace tools."""
+    """Answer every evaluation request with the ops agent and its tools."""
     return inf.answer_requests(read_table(spark, data_dir, "eval_requests"), profile(spark, data_dir),
-                               model or inf.RuleModel(), trace_tools(spark, data_dir), max_rounds)
+                               model or inf.RuleModel(), all_tools(spark, data_dir), max_rounds)
 
 
 # Reference SQL (DuckDB) for the evaluation jobs.

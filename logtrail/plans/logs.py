@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtrail.operators import logs as ops
+from logtrail.sources.ingest import lines_to_bronze
 from logtrail.sources.tables import overwrite_table, read_table
 
 # Bronze tables by service.
@@ -52,16 +53,23 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUARANTINE_TABLE = "log_line_quarantine"
+CHECKED_TABLE = "checked_logs"
 
 
-def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, table: str | None = QUARANTINE_TABLE) -> DataFrame:
+def quarantine_bad_log_lines(
+    spark: SparkSession, data_dir: str, table: str | None = QUARANTINE_TABLE, checked_table: str = CHECKED_TABLE
+) -> DataFrame:
     """Raw log lines a bronze table would hold as broken rows, with the reason.
 
-    The failing lines are also written to ``table`` (replaced on each run);
-    :func:`logtrail.operators.logs.valid_lines` gives the lines passed on.
+    They are written to ``table``, and all other lines go on to the bronze table
+    ``checked_table``; both are replaced on each run. Without ``table`` nothing is written.
     """
-    bad = ops.quarantine_lines(read_table(spark, data_dir, "log_lines"))
-    return overwrite_table(bad, table) if table else bad
+    lines = read_table(spark, data_dir, "log_lines")
+    bad = ops.quarantine_lines(lines)
+    if table is None:
+        return bad
+    overwrite_table(lines_to_bronze(ops.valid_lines(lines)), checked_table)
+    return overwrite_table(bad, table)
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -21,8 +21,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local run or a test) does it create a private folder and register it.
+    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset in a
+    local run or a test does it create a private folder and register it; on a
+    cluster, whose machines could not share that folder, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -39,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="logtrail-ckpt-")
     sc.setCheckpointDir(local)
     return local

@@ -97,19 +97,25 @@ def relative_path(path: Column, root: str | None) -> Column:
     return F.regexp_extract(path, r"\Q" + root.rstrip("/") + r"\E/(.*)$", 1)
 
 
-def to_bronze(logs: DataFrame, root: str | None = None) -> DataFrame:
-    """Rename fields to bronze names, add the source file and the ingest time."""
+def to_bronze(logs: DataFrame, root: str | None = None, file: str = "_metadata.file_path") -> DataFrame:
+    """Rename fields to bronze names, add the source file (named by column ``file``) and the ingest time."""
     cols = [
         (iso_timestamp(F.col(n)) if n == "time" else F.col(f"`{n}`")).alias(BRONZE_NAMES.get(n, n))
         for n, _ in _LOG_FIELDS
     ]
     return logs.select(
         *cols,
-        relative_path(F.col("_metadata.file_path"), root).alias("record_file_path"),
+        relative_path(F.col(file), root).alias("record_file_path"),
         F.current_timestamp().alias("processed_date"),
     )
 
 
+def lines_to_bronze(lines: DataFrame) -> DataFrame:
+    """Bronze rows of raw ``lines`` (file_path, value), each of which should hold one JSON object."""
+    use_utc(lines.sparkSession)
+    return to_bronze(lines.select(F.from_json("value", READ_SCHEMA).alias("log"), "file_path").select("log.*", "file_path"), file="file_path")
+
+
 def _ddl_type(t) -> str:
     return t.simpleString()
 

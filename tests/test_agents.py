@@ -77,6 +77,27 @@ def test_execute_tool_calls_answers_each_pending_call(spark, sf01):
     assert results.select("conv_id", "tool_call_id").distinct().count() == pending.count() == results.count()
 
 
+def test_sql_functions_run_as_tools(spark):
+    # A made-up conversation with one answered call and two pending ones.
+    calls = [(name, name, '{"n": 2}') for name in ("ops__logs__echo", "ops__logs__none", "answered")]
+    msgs = spark.createDataFrame(
+        [(1, 0, "assistant", "", calls, None, None), (1, 1, "tool", "done", None, "answered", "answered")],
+        "conv_id long, pos long, role string, content string, "
+        "tool_calls array<struct<id string, name string, args string>>, tool_call_id string, name string",
+    )
+    spark.sql("CREATE TEMPORARY FUNCTION ops__logs__echo(args STRING) RETURNS STRING "
+              "RETURN concat('n is ', get_json_object(args, '$.n'))")
+    try:
+        ops = inf.Profile("ops", ("ops.logs.*",), "Be brief.")
+        got = inf.execute_tool_calls(msgs, ops, inf.catalog_tools(spark, ops)).collect()
+        assert inf.catalog_tools(spark, inf.Profile("none", (), "")) == {}
+    finally:
+        spark.sql("DROP TEMPORARY FUNCTION ops__logs__echo")
+    assert {(r.tool_call_id, r.pos, r.content) for r in got} == {
+        ("ops__logs__echo", 2, "n is 2"), ("ops__logs__none", 3, "error: no such tool: ops__logs__none"),
+    }
+
+
 def test_answer_requests_finishes_with_rule_model(spark, sf01):
     out = plans.answer_requests(spark, sf01)
     n = spark.read.parquet(f"{sf01}/eval_requests.parquet").count()

@@ -1,6 +1,7 @@
 import pytest
 
 from logtrail.plans import logs as plans
+from logtrail.sources.ingest import BRONZE_COLUMNS
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -61,3 +62,12 @@ def test_quarantine_matches_reference_sql(spark, sf01):
     from logtrail.plans.logs import QUARANTINE_BAD_LOG_LINES_SQL
 
     assert_matches_sql(plans.quarantine_bad_log_lines(spark, sf01, table=None), sf01, QUARANTINE_BAD_LOG_LINES_SQL)
+
+
+def test_lines_that_pass_go_on_to_bronze(spark, sf001):
+    bad = plans.quarantine_bad_log_lines(spark, sf001, "test_quarantine", "test_checked")
+    checked = spark.table("test_checked")
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet").filter(r"value rlike '[^\\s]'")
+    assert checked.count() + bad.count() == lines.count() and checked.count() > 0
+    assert checked.filter("time is null or msg is null or record_file_path is null").count() == 0
+    assert checked.columns == BRONZE_COLUMNS
