@@ -7,6 +7,7 @@ blocked url, and an inverted index finds the combinations that a url holds.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -47,36 +48,51 @@ def listed_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def url_parts(url: Column, host: Column, path: Column) -> Column:
-    """At most eight named parts of a url, in order; their number bounds the combinations that mining can find."""
-    labels = F.split(host, r"\.")
-    name = F.get(labels, F.size(labels) - 3)
+    """Named parts of a url, in order: scheme, top domain, site, query, and every word of its host and of its folders."""
     parts = {
         "scheme": F.substring_index(url, "://", 1),
-        "top": F.get(labels, F.size(labels) - 1),
+        "top": F.substring_index(host, ".", -1),
         "site": F.substring_index(host, ".", -2),
-        "sub": F.get(labels, F.lit(0)),
-        "first": F.substring_index(name, "-", 1),
-        "last": F.when(name.contains("-"), F.substring_index(name, "-", -1)),
-        "folder": F.when(path.rlike("^/[^/]+/"), F.split_part(path, F.lit("/"), F.lit(2))),
         "query": F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), "=[^&]*", ""),
     }
-    named = [F.when(value != "", F.concat(F.lit(f"{key}="), value)) for key, value in parts.items()]
-    return F.array_sort(F.array_compact(F.array(*named)))
+    words = {"word": F.regexp_replace(host, r"\.[^.]*$", ""), "folder": F.lower(F.regexp_replace(path, "[^/]*$", ""))}
+    named = F.array(*(F.when(value != "", F.concat(F.lit(f"{key}="), value)) for key, value in parts.items()))
+    split = [
+        F.transform(F.array_remove(F.split(value, r"[^\p{L}\p{N}]+"), ""), lambda w, key=key: F.concat(F.lit(f"{key}="), w))
+        for key, value in words.items()
+    ]
+    return F.array_sort(F.array_distinct(F.concat(F.array_compact(named), *split)))
 
 
 def mine_rules(examples: DataFrame, support: float, confidence: float) -> DataFrame:
     """Combinations of parts that mostly come with blocked urls.
 
-    ``examples`` has parts (array of string) and blocked (boolean). Returns token,
-    the rarest part of the combination, and parts, all of it. There are at most
-    2**8 / ``support`` of them.
+    ``examples`` has parts (array of string) and blocked (boolean), and reads the same
+    each time. Returns token, the rarest part of the combination, and parts, all of it.
+
+    Only parts that a combination can need are mined: those in enough blocked urls, but
+    no part that is a rule alone, and one of several that are always in the same urls.
+    None of this changes which urls the rules fit. At most a few parts / ``support`` are left.
     """
-    items = examples.select(F.when(F.col("blocked"), F.array_append("parts", F.lit(_BLOCKED))).otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
+    least = max(1, math.ceil(support * examples.count()))
+    each = examples.select(F.monotonically_increasing_id().alias("row"), "blocked", F.explode("parts").alias("token"))
+    counted = each.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("bad"), F.bit_xor(F.xxhash64("row")).alias("urls")
+    )
+    frequent = counted.filter(F.col("bad") >= least).checkpoint()
+    alone = F.col("bad") >= confidence * F.col("n")
+    single = frequent.filter(alone).select("token", F.array("token").alias("parts"))
+    others = frequent.filter(~alone).groupBy("n", "bad", "urls").agg(F.min("token").alias("token")).select("token", "n")
+
+    kept = each.join(F.broadcast(others), "token").groupBy("row", "blocked").agg(F.collect_list("token").alias("items"))
+    items = kept.select(F.when(F.col("blocked"), F.array_append("items", F.lit(_BLOCKED))).otherwise(F.col("items")).alias("items")).checkpoint()
+    rows = items.count()
+    if rows == 0:
+        return single
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / rows, minConfidence=confidence).fit(items)
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED))).select(F.array_sort("antecedent").alias("parts"))
-    single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    filed = rules.select("parts", F.explode("parts").alias("token")).join(single, "token")
-    return filed.groupBy("parts").agg(F.min_by("token", F.struct("freq", "token")).alias("token"))
+    filed = rules.select("parts", F.explode("parts").alias("token")).join(others, "token")
+    return single.unionByName(filed.groupBy("parts").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], support: float = 0.0005, confidence: float = 0.9) -> DataFrame:
@@ -100,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], support: float = 0.0005,
     index = mine_rules(examples, support, confidence).checkpoint()
 
     distinct = examples.select(F.col("parts").alias("of")).distinct()
-    held = distinct.select("of", F.explode("of").alias("token")).join(index, "token")
+    held = distinct.select("of", F.explode("of").alias("token")).join(F.broadcast(index), "token")
     blocked = held.filter(F.size(F.array_except("parts", "of")) == 0).select(F.col("of").alias("_parts")).distinct().checkpoint()
     found = judged.join(blocked.withColumn("_found", F.lit(True)), "_parts", "left")
     return found.withColumn("rule", F.col("_listed.rule")).withColumn(
