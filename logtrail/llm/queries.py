@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import chat_format, near_duplicates, nearest, packing, personal_data, piece_encoding, quality, sharding, url_rules, warc
+from logtrail.llm import chat_format, infilling, near_duplicates, nearest, packing, personal_data, piece_encoding, quality, sharding, url_rules, warc
 from logtrail.session import checkpoint_root, scratch_path
 from logtrail.sources.tables import read_table
 
@@ -74,6 +74,21 @@ def quality_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange documents for training on filling in the middle, and rebuild each text from the result."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = infilling.infill(documents, infilling.draws_for(F.col("doc_id")))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("infill"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents, and keep one of each group."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
