@@ -29,7 +29,7 @@ class EditHistory:
 
     def __init__(self, modulus: int = (1 << 61) - 1, base: int = 1_000_003):
         self.modulus, self.base = modulus, base
-        self.letter, self.depth, self.hash, self.up = [""], [0], [0], [[]]
+        self.letter, self.depth, self.hash, self.up, self.same = [""], [0], [0], [[]], [0]
 
     def extend(self, node: int, letter: str) -> int:
         ancestors, k = [node], 0
@@ -40,6 +40,7 @@ class EditHistory:
         self.depth.append(self.depth[node] + 1)
         self.hash.append((self.hash[node] * self.base + ord(letter)) % self.modulus)
         self.up.append(ancestors)
+        self.same.append(len(self.same))
         return len(self.up) - 1
 
     def _prefix(self, node: int, depth: int) -> int:
@@ -49,13 +50,27 @@ class EditHistory:
             node, away = self.up[node][k], away - (1 << k)
         return node
 
+    def _known(self, node: int) -> int:
+        """The node that stands for all that were found to hold the same sequence."""
+        while self.same[node] != node:
+            self.same[node] = node = self.same[self.same[node]]
+        return node
+
     def _verified(self, a: int, b: int) -> tuple[int, int] | None:
-        """The first nodes at which two sequences of equal length and hash differ after all, or None."""
-        found = None
-        while a != b:
+        """The first nodes at which two sequences of equal length and hash differ after all, or None.
+
+        What was compared once isn't compared again, so all comparisons together take
+        about as many steps as there are nodes.
+        """
+        found, equal = None, []
+        while (a_known := self._known(a)) != (b_known := self._known(b)):
             if self.letter[a] != self.letter[b]:
-                found = a, b
+                found, equal = (a, b), []
+            else:
+                equal.append((a_known, b_known))
             a, b = self.up[a][0], self.up[b][0]
+        for a, b in equal:
+            self.same[self._known(a)] = self._known(b)
         return found
 
     def less(self, a: int, b: int) -> bool:
@@ -63,7 +78,7 @@ class EditHistory:
         depth = min(self.depth[a], self.depth[b])
         x, y = self._prefix(a, depth), self._prefix(b, depth)
         if self.hash[x] != self.hash[y]:
-            for k in reversed(range(len(self.up[x]))):
+            for k in reversed(range(len(self.up[x]))):  # the longest common prefix ends above the last step that differs
                 if k < len(self.up[x]) and self.hash[self.up[x][k]] != self.hash[self.up[y][k]]:
                     x, y = self.up[x][k], self.up[y][k]
             differ = self._verified(self.up[x][0], self.up[y][0]) or (x, y)
@@ -104,9 +119,13 @@ def with_faults(rows: list[tuple[str, str]]) -> list[Turn]:
     return turns
 
 
-def cheapest_edits(turns: list[Turn]) -> tuple[int, str]:
-    """Cost and letters of the cheapest edits: Keep, Rerole, Delete or Insert; of equal ones the least string."""
-    history = EditHistory()
+def cheapest_edits(turns: list[Turn], history: EditHistory | None = None) -> tuple[int, str]:
+    """Cost and letters of the cheapest edits: Keep, Rerole, Delete or Insert; of equal ones the least string.
+
+    Neither of two sequences that cost the same for the same rows can be the start of the
+    other, so the least one stays the least whatever follows.
+    """
+    history = history or EditHistory()
 
     def offer(best: dict, last: str, cost: int, node: int, letter: str) -> None:
         if last not in best or cost < best[last][0]:
