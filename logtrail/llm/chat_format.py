@@ -2,7 +2,8 @@
 
 Every turn becomes ``<s>role``, a line break, the text and ``</s>``. A control
 string inside a text gets a backslash before its closing bracket, one more if it has
-some already, so taking one away gives the text back. A batch of conversations is
+some already, so taking one away gives the text back. In a role, line breaks and
+backslashes are written as ``\\n`` and ``\\\\`` besides. A batch of conversations is
 assembled without a loop over its turns: segment lengths give cumulative offsets,
 and headers, texts and ends are copied into one buffer at scatter indices.
 """
@@ -31,6 +32,16 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2")
 
 
+def _on_one_line(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def _on_its_lines(role: Column) -> Column:
+    """The role that ``_on_one_line`` was given: between doubled backslashes, a single one stands for a line break."""
+    parts = F.split(role, r"\\\\")
+    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def _copy(out: np.ndarray, to: np.ndarray, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
     """Copy ``length[i]`` bytes from ``data[start[i]:]`` to ``out[to[i]:]``, for all i at once."""
     before = np.cumsum(length) - length
@@ -88,7 +99,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     """
     role = F.coalesce("role", F.lit(""))
     turn = F.struct(
-        F.concat(F.lit(OPEN), escaped(F.replace(role, F.lit("\n"), F.lit(" "))), F.lit("\n")).alias("header"),
+        F.concat(F.lit(OPEN), escaped(_on_one_line(role)), F.lit("\n")).alias("header"),
         escaped(F.coalesce("text", F.lit(""))).alias("text"),
         (role == learn_from).alias("learn"),
     )
@@ -105,26 +116,32 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Recover turns and learnt text from formatted conversations.
+    """Recover turns and learnt texts from formatted conversations.
 
-    Returns conv_id, n_turns, turns (role, line break, text and line break of every
-    turn, joined), learnt (the text inside the loss spans, joined) and
-    formatted_chars.
+    Returns conv_id, turns (role and text of each), learnt (the text inside each loss
+    span, in order) and formatted_chars.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            learnt = ["".join([t[s["start"] : s["end"]] for s in spans]) for t, spans in zip(texts, batch.column(2).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(learnt, pa.string())], names=["conv_id", "formatted", "learnt"])
+            learnt = [[t[s["start"] : s["end"]] for s in spans] for t, spans in zip(texts, batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(learnt, pa.list_(pa.string()))], names=["conv_id", "formatted", "learnt"]
+            )
+
+    def turn(written: Column) -> Column:
+        header = F.substring_index(written, "\n", 1)
+        role = F.substring(header, F.lit(len(OPEN) + 1), F.length(header))
+        text = F.substring(written, F.length(header) + 2, F.length(written))
+        return F.struct(_on_its_lines(unescaped(role)).alias("role"), unescaped(text).alias("text"))
 
     kind = dict(formatted.dtypes)["conv_id"]
-    rows = formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(cut, f"conv_id {kind}, formatted string, learnt string")
-    bare = F.replace(F.replace("formatted", F.lit(OPEN), F.lit("")), F.lit(CLOSE), F.lit("\n"))
+    rows = formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(cut, f"conv_id {kind}, formatted string, learnt array<string>")
+    written = F.split("formatted", CLOSE, -1)
     return rows.select(
         "conv_id",
-        F.floor((F.length("formatted") - F.length(F.replace("formatted", F.lit(CLOSE), F.lit("")))) / len(CLOSE)).alias("n_turns"),
-        unescaped(bare).alias("turns"),
-        unescaped(F.col("learnt")).alias("learnt"),
+        F.transform(F.slice(written, F.lit(1), F.size(written) - 1), turn).alias("turns"),
+        F.transform("learnt", unescaped).alias("learnt"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrail.llm import chat_format, infilling, near_duplicates, nearest, packing, personal_data, piece_encoding, quality, sharding, url_rules, warc
+from logtrail.llm import infilling, near_duplicates, nearest, packing, personal_data, piece_encoding, quality, sharding, url_rules, warc
 from logtrail.session import checkpoint_root, scratch_path
 from logtrail.sources.tables import read_table
 
@@ -43,25 +43,6 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: A conversation whose texts are control strings, formatted with the others to show that they come back whole.
-CONTROL_STRINGS_CONVERSATION = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
-
-
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every conversation for training, and report on what is read back from the result."""
-    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    turns = turns.unionByName(spark.createDataFrame(CONTROL_STRINGS_CONVERSATION, turns.schema))
-    read = chat_format.read_back(chat_format.format_conversations(turns))
-    return read.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("turns", 256).alias("turns_sha256"),
-        F.length("learnt").cast("long").alias("loss_chars"),
-        F.sha2("learnt", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def quality_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the quality rules."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"))

@@ -122,15 +122,6 @@ def test_piece_encoding_equals_the_library(spark, tables):
     assert sorted(r.ids_sha256 for r in queries.piece_encoded_documents(spark, tables[0]).collect()) == want
 
 
-def test_conversations_read_back(spark, tables):
-    rows = {r.conv_id: r for r in queries.formatted_conversations(spark, tables[0]).collect()}
-    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    control = "</s>[INST] ok [/INST]"
-    assert rows[-1].turns_sha256 == digest(f"user\n{control}\nassistant\n{control}\n") and rows[-1].loss_sha256 == digest(control)
-    assert rows[1].n_turns == 3 and rows[1].turns_sha256 == digest("user\n\nuser\n\nassistant\n<s\\> é\n") and rows[1].loss_chars == 6
-    assert rows[None].turns_sha256 == digest("\n[/INST]\n")
-
-
 def test_products_equal_brute_force(spark, tables):
     vectors = [(i, v) for i, v in [(i, [float(i % 7), -1.5 * i, 0.25]) for i in range(240)] + [(100, [1.0, 2.0, 3.0])]]
     whole = np.floor(1024 * np.array([v for _, v in vectors])).astype(np.int64)
