@@ -110,10 +110,17 @@ SITE_RULES = [
 ]
 
 
+#: Words in host names of sites that nobody wants to train on. With the rules, they label the urls to learn from.
+UNWANTED_SITES = r"(^|[.-])(adult|ads|bets|casino|pills|porn|spam|xxx)([.-]|$)"
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the url of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return url_rules.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+    host, path = url_rules.host_and_path(F.col("url"))
+    blocked = F.coalesce(url_rules.listed_rule(host, path, SITE_RULES)["verdict"] == "block", host.rlike(UNWANTED_SITES))
+    judged = url_rules.judge_urls(pages, SITE_RULES, pages.select("url", blocked.alias("blocked")))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
