@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtrail.llm.places import PLACE, place
 from logtrail.operators.graph import components
 from logtrail.session import checkpoint_root
 
@@ -133,20 +134,19 @@ _NAMES = [*_CHUNK_NAMES, *_PARITY_NAMES]
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in _batches(whole):
-            sets = shingle_sets(batch.column(2).to_pylist())
+            sets = shingle_sets(batch.column(3).to_pylist())
             sketch = np.zeros((len(sets), len(_NAMES)), np.int64)
             if full := [i for i, s in enumerate(sets) if len(s)]:
                 some = [sets[i] for i in full]
                 sketch[full] = np.concatenate([signatures(some), parities(some)], 1)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
-                    batch.column(1),
+                    *batch.columns[:3],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                     *map(pa.array, sketch.T.copy()),
                 ],
-                names=["row", "doc_id", "n_shingles", "class", *_NAMES],
+                names=[*PLACE, "doc_id", "n_shingles", "class", *_NAMES],
             )
 
 
@@ -193,11 +193,11 @@ def _first_meeting(key: Column, a: str, b: str) -> Column:
     return first
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough; ``places`` says which text a node stands for."""
     pairs = pairs.checkpoint()
-    needed = pairs.select(F.col("a").alias("row")).unionByName(pairs.select(F.col("b").alias("row"))).distinct()
-    texts = rows.select("row", "text").join(needed, "row", "left_semi")
+    needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    texts = texts.join(places.join(needed, "node"), [*PLACE]).select("node", "text")
     sets = texts.mapInArrow(_full_sets, "node long, shingles array<long>").checkpoint()
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
@@ -209,20 +209,26 @@ def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets share at least 75 % of their union, directly or through others.
 
-    ``documents`` needs doc_id (long) and text, and has to give the same rows in the
-    same order when it is read again, as files do. Returns for every row doc_id,
-    n_shingles, component_id (the least doc_id of its group) and kept (whether that is
-    its own). Texts without words are in no group. Copies are one class from the start,
-    however many there are; rows with a null doc_id can link others but never name a
-    group.
+    ``documents`` is read from Parquet files and has doc_id (long) and text. Returns for every
+    row file and line (its ``place``), doc_id, n_shingles, component_id (the least doc_id of its
+    group), kept (whether that is its own) and chosen, which is true for exactly one row of each
+    group. Texts without words are in no group. Copies are one class from the start, however
+    many there are; rows with a null doc_id can link others but never name a group.
+
+    At a similarity of exactly 0.75, about one link in 5,000 is lost, since the signatures of the
+    pair happen to differ too much; at 0.8, fewer than one in a million.
     """
     checkpoint_root(documents.sparkSession)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    schema = "row long, doc_id long, n_shingles long, class binary, " + ", ".join(f"{c} long" for c in _NAMES)
-    signed = rows.mapInArrow(_sign, schema).checkpoint()
+    rows = documents.select(*place(), F.col("doc_id").cast("long"), "text")
+    schema = "file long, line long, doc_id long, n_shingles long, class binary, " + ", ".join(f"{c} long" for c in _NAMES)
+    signed = rows.mapInArrow(_sign, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     classes = signed.filter("class is not null").groupBy("class").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("least"), *(F.min(c).alias(c) for c in ["n_shingles", *_NAMES])
+        F.min("row").alias("node"),
+        *(F.min_by(c, "row").alias(c) for c in PLACE),
+        F.min("doc_id").alias("least"),
+        *(F.min(c).alias(c) for c in ["n_shingles", *_NAMES]),
     ).checkpoint()
+    places = classes.select("node", *PLACE)
 
     filed = classes.select("node", F.explode(_keys()).alias("key"))
     shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
@@ -238,7 +244,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         return joined.join(b, (F.col("pair.b") == F.col("b.node")) & _may_link("a", "b")).select("pair.a", "pair.b")
 
     stars = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(near(stars), rows)
+    links = _confirmed(near(stars), rows, places)
     grouped = members.join(components(links), "node", "left").select(
         "key", "centre", "node", F.coalesce("component", "node").alias("component")
     ).checkpoint()
@@ -253,14 +259,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         & _may_link("a", "b")
         & _first_meeting(F.col("a.key"), "a", "b"),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    found = components(links.unionByName(_confirmed(rest, rows)))
+    found = components(links.unionByName(_confirmed(rest, rows, places)))
 
     named = found.join(classes.select("node", "least"), "node").checkpoint()
     names = named.groupBy("component").agg(F.min("least").alias("name")).checkpoint()
-    named = named.join(names, "component").select("node", "name")
+    named = named.join(names, "component").select("node", "component", "name")
     groups = classes.select("class", "node", "least").join(named, "node", "left").select(
-        "class", F.coalesce("name", "least").alias("component_id")
+        "class", F.coalesce("name", "least").alias("component_id"), F.coalesce("component", "node").alias("first")
     ).checkpoint()
     return signed.join(groups, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+        *PLACE,
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.lit(False)).alias("kept"),
+        F.coalesce(F.col("row") == F.col("first"), F.lit(True)).alias("chosen"),
+    )

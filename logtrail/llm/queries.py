@@ -72,7 +72,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents, and keep one of each group."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 SHARDS = 24
