@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtrail.llm import near_duplicates, personal_data, queries, quality
+from logtrail.llm.places import PLACE, place
 from logtrail.session import scratch_path
 from logtrail.sources.tables import read_table
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Every document as one struct beside its place in the table.
+    """Every document as one struct beside its place in the table's files.
 
-    Places tell rows apart where doc_ids are repeated or null, and no column of the
-    documents can clash with those that a stage adds.
+    Places tell rows apart where doc_ids are repeated or null, and are the same whenever the
+    files are read. No column of the documents can clash with those that a stage adds.
     """
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    return docs.select(*place(), F.struct("*").alias("doc"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,18 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near-duplicates, and every document without words."""
-    rows = _rows(docs)
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
-    return rows.join(groups.filter("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+    groups = near_duplicates.near_duplicate_groups(docs)
+    return _rows(docs).join(groups.filter("chosen"), [*PLACE], "left_semi").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets in every text by their kind; other texts, null ones included, stay as they are."""
     rows = _rows(docs)
-    found = personal_data.find_personal_data(rows.select("row", F.col("doc.text").alias("text")))
-    found = found.filter(F.size("spans") > 0).select("row", "spans").checkpoint()
+    found = personal_data.find_personal_data(rows.select(F.monotonically_increasing_id().alias("row"), *PLACE, F.col("doc.text").alias("text")))
+    found = found.filter(F.size("spans") > 0).select(*PLACE, "spans").checkpoint()
     text = personal_data.redacted(F.col("doc.text"), F.col("spans"))
-    changed = rows.join(found, "row", "left").withColumn("text", F.when(F.col("spans").isNotNull(), text))
+    changed = rows.join(found, [*PLACE], "left").withColumn("text", F.when(F.col("spans").isNotNull(), text))
     new = {"text": F.col("text"), "n_chars": F.length("text")}
     return changed.select(
         *(F.coalesce(new[c].cast(t), F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c, t in docs.dtypes)
