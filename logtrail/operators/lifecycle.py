@@ -154,8 +154,13 @@ def new_business_events(requests: DataFrame, provisioned: DataFrame) -> DataFram
     joined = r.join(best, F.col("r.traceToken") == F.col("p.trace_token"), "inner").select(
         "r.time_text", "r.msg", "p.spid", "r.accountId", "r.opportunityId"
     )
+    return least_per_time(joined)
+
+
+def least_per_time(correlated: DataFrame) -> DataFrame:
+    """New-business events: of each time text, the least row by (spid, accountId, opportunityId, msg), nulls last."""
     order = least_first(F.col("spid"), F.col("accountId"), F.col("opportunityId"), F.col("msg"))
-    survivors = joined.groupBy("time_text").agg(F.min(order).alias("w"))
+    survivors = correlated.groupBy("time_text").agg(F.min(order).alias("w"))
     return survivors.select(
         iso_timestamp(F.col("time_text")).alias("time"),
         F.col("w.v3").alias("msg"),

@@ -225,7 +225,7 @@ def _entry(kind: str, sub: Column, publisher: Column, status: Column, ms: Column
     )
 
 
-def _pair_entries(records: DataFrame) -> DataFrame:
+def _pair_entries(records: DataFrame, *others: Column) -> DataFrame:
     """Every record's contributions to (reservation, subscriber) pairs, in one pass.
 
     A publish record contributes one ``publish`` entry per non-empty code, an
@@ -248,10 +248,13 @@ def _pair_entries(records: DataFrame) -> DataFrame:
         F.when(msg.rlike(ACCESS_LINE_PATTERN), F.array(att)).otherwise(empty),
         F.when(msg == DELIVERED_MSG, F.array(dlv)).otherwise(empty),
     )
-    return records.select("reservationId", "time", "payload_id", "seq", F.explode(entries).alias("e")).select(
-        "reservationId", F.col("e.sub").alias("subscriberCode"), F.col("e.kind").alias("kind"), "time",
-        "payload_id", "seq", F.col("e.publisherCode").alias("publisherCode"),
-        F.col("e.status").alias("status"), F.col("e.ms").alias("response_ms"),
+    return records.select("reservationId", "time", "payload_id", "seq", *others, F.explode(entries).alias("e")).select(
+        "*",
+        F.col("e.sub").alias("subscriberCode"),
+        F.col("e.kind").alias("kind"),
+        F.col("e.publisherCode").alias("publisherCode"),
+        F.col("e.status").alias("status"),
+        F.col("e.ms").alias("response_ms"),
     )
 
 
@@ -279,7 +282,11 @@ def delivery_outcomes(records: DataFrame, with_publisher: bool = False) -> DataF
         last.alias("last"),
         F.min(F.when(kind == "delivery", F.col("time"))).alias("delivered_at"),
     )
-    agg = agg.filter(F.col("published"))
+    return _outcomes(agg, ["publisherCode"] if with_publisher else [])
+
+
+def _outcomes(pairs: DataFrame, others: list[str]) -> DataFrame:
+    """Delay and outcome of each published pair, from what was gathered about it."""
     last_ok = F.col("last.st").between(200, 299)
     outcome = (
         F.when(F.col("attempts") == 0, "not_attempted")
@@ -287,16 +294,42 @@ def delivery_outcomes(records: DataFrame, with_publisher: bool = False) -> DataF
         .when(F.col("failures") > 0, "delivered_after_retry")
         .otherwise("delivered")
     )
-    cols = [
+    return pairs.filter("published").select(
         "reservationId", "subscriberCode", "attempts", "failures",
         F.col("last.st").alias("last_status"), F.col("last.ms").alias("last_response_ms"),
         "published_at", "delivered_at",
         whole_ms_between(F.col("published_at"), F.col("delivered_at")).alias("delay_ms"),
         outcome.alias("outcome"),
-    ]
-    if with_publisher:
-        cols.append("publisherCode")
-    return agg.select(*cols)
+        *others,
+    )
+
+
+def outcomes_of_pasted_records(exploded: DataFrame) -> DataFrame:
+    """Delivery outcomes straight from exploded payloads, in one grouping, which also runs on a stream.
+
+    A record that is pasted again brings its attempts again, so a pair gathers them as a set:
+    each with a hash of its record, which tells copies from other attempts, and its place.
+    """
+    kind = F.col("kind")
+    attempt = F.struct(
+        "record", _ordered(F.col("time"), nulls_last=False).alias("o"), F.col("status").alias("st"), F.col("response_ms").alias("ms")
+    )
+    records = exploded.filter(F.col("reservationId").isNotNull())
+    pairs = _pair_entries(records, F.xxhash64(*RECORD_FIELDS).alias("record")).groupBy("reservationId", "subscriberCode").agg(
+        F.max(kind == "publish").alias("published"),
+        F.min(F.when(kind == "publish", F.col("time"))).alias("published_at"),
+        F.min(F.when(kind == "delivery", F.col("time"))).alias("delivered_at"),
+        F.sort_array(F.collect_set(F.when(kind == "attempt", attempt))).alias("pasted"),
+    )
+    first = F.filter("pasted", lambda a, i: (i == 0) | (a["record"] != F.get(F.col("pasted"), i - 1)["record"]))
+    return _outcomes(
+        pairs.withColumn("tried", first).withColumns({
+            "attempts": F.size("tried").cast("long"),
+            "failures": F.size(F.filter("tried", lambda a: ~a["st"].between(200, 299))).cast("long"),
+            "last": F.array_max(F.transform("tried", lambda a: F.struct(a["o"].alias("o"), a["st"].alias("st"), a["ms"].alias("ms")))),
+        }),
+        [],
+    )
 
 
 def _verdict(n_pairs: Column, n_delivered: Column) -> Column:

@@ -1,39 +1,18 @@
-"""One current-status row per property, upserted from batches of lifecycle events.
+"""One current-status row per property, from lifecycle events.
 
-The status is a set of mergeable aggregates (counts add, first/last times take
-min/max, the latest product/plan/task is a max over (time, value), the
-new-business flag is an OR), so merging batches in any order gives the same
-table. A ledger of merged batch ids makes re-merging a batch a no-op.
-
-Each merge writes a new version folder under the table root and records it in
-the ledger, so a reader never sees a half-written version and a failed merge
-leaves the previous version in place.
+Every column is a mergeable aggregate (counts add, first and last times take the least and
+greatest, the latest product, plan and task is a maximum over (time, value)), so events may
+arrive in any order and in any batches; see ``streaming.incremental.run_property_status``.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logtrail.operators.lifecycle import BILLING_LABEL, PROVISIONING_LABEL, TASK_LABEL
 from logtrail.operators.properties import is_property
 
-STATUS_COLUMNS = (
-    "spid", "n_events", "first_seen", "last_seen", "product", "billing_plan", "last_task",
-    "has_new_business",
-)
-
-_EVENTS_DDL = (
-    "time timestamp, msg string, spid string, product string, billingPlan string, accountId string, "
-    "opportunityId string, taskCode string"
-)
-
-_LEDGER_SCHEMA = StructType(
-    [StructField("batch_id", StringType(), False), StructField("version", LongType(), False)]
-)
-
 
 def _latest(label: str, value: str):
     ok = (
@@ -45,10 +24,10 @@ def _latest(label: str, value: str):
     return F.max(F.when(ok, F.struct(F.col("time").alias("t"), F.col(value).alias("v"))))
 
 
-def _partial(events: DataFrame) -> DataFrame:
-    """Mergeable per-property state of a batch of lifecycle events."""
+def property_status(events: DataFrame) -> DataFrame:
+    """Status of every property; ``events`` may be a stream."""
     msg = F.col("msg")
-    return events.filter(is_property(F.col("spid"))).groupBy("spid").agg(
+    merged = events.filter(is_property(F.col("spid"))).groupBy("spid").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("time").alias("first_seen"),
         F.max("time").alias("last_seen"),
@@ -57,82 +36,10 @@ def _partial(events: DataFrame) -> DataFrame:
         _latest(TASK_LABEL, "taskCode").alias("task_s"),
         F.max(msg.isNull() | ~msg.isin(PROVISIONING_LABEL, BILLING_LABEL, TASK_LABEL)).alias("has_new_business"),
     )
-
-
-def _merge(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("spid").agg(
-        F.sum("n_events").cast("long").alias("n_events"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.max("product_s").alias("product_s"),
-        F.max("plan_s").alias("plan_s"),
-        F.max("task_s").alias("task_s"),
-        F.max("has_new_business").alias("has_new_business"),
-    )
-
-
-def status_view(state: DataFrame) -> DataFrame:
-    """The published status columns of a merged state."""
-    return state.select(
+    return merged.select(
         "spid", "n_events", "first_seen", "last_seen",
         F.col("product_s.v").alias("product"),
         F.col("plan_s.v").alias("billing_plan"),
         F.col("task_s.v").alias("last_task"),
         "has_new_business",
     )
-
-
-def property_status(events: DataFrame) -> DataFrame:
-    """Status of every property from all events at once (the merge of a single batch)."""
-    return status_view(_partial(events))
-
-
-class StatusTable:
-    """A versioned Parquet status table with a ledger of merged batch ids."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return None
-
-    def _latest_version(self, ledger: DataFrame | None) -> int | None:
-        if ledger is None:
-            return None
-        row = ledger.agg(F.max("version")).first()
-        return None if row is None else row[0]
-
-    def state(self) -> DataFrame | None:
-        version = self._latest_version(self._ledger())
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{version}")
-
-    def merge(self, events: DataFrame, batch_id: str) -> bool:
-        """Merge one batch; returns False (and changes nothing) if it was merged before."""
-        ledger = self._ledger()
-        if ledger is not None and ledger.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return False
-        version = self._latest_version(ledger)
-        current = None if version is None else self.spark.read.parquet(f"{self.root}/v{version}")
-        batch = _partial(events)
-        merged = batch if current is None else _merge(current, batch)
-        new_version = 0 if version is None else version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{new_version}")
-        self.spark.createDataFrame([(batch_id, new_version)], _LEDGER_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/ledger"
-        )
-        return True
-
-    def current(self) -> DataFrame:
-        """The merged status; empty (with its columns) before the first merge."""
-        state = self.state()
-        if state is None:
-            return property_status(self.spark.createDataFrame([], _EVENTS_DDL))
-        return status_view(state)

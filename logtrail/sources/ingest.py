@@ -6,10 +6,9 @@ takes every file its checkpoint has not seen, by path, and stops. A rerun with
 no new files appends nothing; a rewritten file is not read again; late events
 are always accepted (ingestion is stateless).
 
-Schema-on-read follows the JSON source's permissive mode: a mistyped field is
-null on its own, a line that is not a JSON object gives an all-null row, blank
-lines are skipped, keys are case-sensitive and a repeated key keeps its last
-value.
+Files are read line by line. A line that is not exactly one JSON object gives an
+all-null row, a mistyped field is null on its own, blank lines are skipped, keys are
+case-sensitive and a repeated key keeps its last value.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logtrail.functions.text import iso_timestamp
+from logtrail.functions.text import is_blank, iso_timestamp, json_object
 from logtrail.session import session_conf, use_utc
 from logtrail.sources.logs import BRONZE_SERVICES, service_glob
 
@@ -70,10 +69,10 @@ BRONZE_COLUMNS = [BRONZE_NAMES.get(n, n) for n, _ in _LOG_FIELDS] + ["record_fil
 BRONZE_COMMENT = "Bronze table of Kubernetes service logs"
 
 # Settings for log folders made of many small files (one hourly chunk per
-# folder): list them on the driver instead of one listing task per folder,
-# and pack more small files into each read task.
+# folder): let each listing task take many folders instead of one, and pack
+# more small files into each read task.
 SMALL_FILE_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.sql.files.openCostInBytes": str(64 * 1024),
 }
 BRONZE_PROPERTIES = {"quality": "bronze"}
@@ -81,13 +80,22 @@ BRONZE_PROPERTIES = {"quality": "bronze"}
 
 def read_log_files(spark: SparkSession, glob: str, streaming: bool = True,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """JSON log files matching ``glob`` with the declared log schema (stream or batch)."""
+    """The log lines of files matching ``glob`` with the declared log schema, and file_path (stream or batch)."""
     use_utc(spark)
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(READ_SCHEMA).option("mode", "PERMISSIVE").option("lineSep", "\n")
+    reader = (spark.readStream if streaming else spark.read).option("lineSep", "\n")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(glob)
+    return parse_lines(reader.text(glob).select("value", F.col("_metadata.file_path").alias("file_path")))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The declared fields of each line (``value``) that isn't blank, and its file_path.
+
+    The line is judged before it is parsed: the parser alone would take the first value of a
+    line and ignore the rest, and give one row for each element of an array.
+    """
+    parsed = F.from_json(json_object(F.col("value")), READ_SCHEMA)
+    return lines.filter(~is_blank(F.col("value"))).select(parsed.alias("log"), "file_path").select("log.*", "file_path")
 
 
 def relative_path(path: Column, root: str | None) -> Column:
@@ -97,15 +105,15 @@ def relative_path(path: Column, root: str | None) -> Column:
     return F.regexp_extract(path, r"\Q" + root.rstrip("/") + r"\E/(.*)$", 1)
 
 
-def to_bronze(logs: DataFrame, root: str | None = None, file: str = "_metadata.file_path") -> DataFrame:
-    """Rename fields to bronze names, add the source file (named by column ``file``) and the ingest time."""
+def to_bronze(logs: DataFrame, root: str | None = None) -> DataFrame:
+    """Rename fields to bronze names, add the source file (file_path, relative to ``root``) and the ingest time."""
     cols = [
         (iso_timestamp(F.col(n)) if n == "time" else F.col(f"`{n}`")).alias(BRONZE_NAMES.get(n, n))
         for n, _ in _LOG_FIELDS
     ]
     return logs.select(
         *cols,
-        relative_path(F.col(file), root).alias("record_file_path"),
+        relative_path(F.col("file_path"), root).alias("record_file_path"),
         F.current_timestamp().alias("processed_date"),
     )
 
@@ -113,7 +121,7 @@ def to_bronze(logs: DataFrame, root: str | None = None, file: str = "_metadata.f
 def lines_to_bronze(lines: DataFrame) -> DataFrame:
     """Bronze rows of raw ``lines`` (file_path, value), each of which should hold one JSON object."""
     use_utc(lines.sparkSession)
-    return to_bronze(lines.select(F.from_json("value", READ_SCHEMA).alias("log"), "file_path").select("log.*", "file_path"), file="file_path")
+    return to_bronze(parse_lines(lines))
 
 
 def _ddl_type(t) -> str:

@@ -1,6 +1,7 @@
 """Ingestion of JSON log files into bronze tables, on files the tests write."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -26,18 +27,23 @@ def test_schema_on_read_rules(spark, tmp_path):
         '{"time": "2024-01-01T10:00:00.5+02:00", "msg": "z", "level": 50, "statusCode": 200, "extra": 1}',
         '{"time": "2024-01-01T10:00:00Z", "Msg": "case", "responseTime": {"ms": 1}}',
         "panic: not json",
+        '[{"msg": "first"}, {"msg": "second"}]',
+        "[]",
+        '{"msg": "cut short"} and more',
+        '{"msg": "two"} {"msg": "objects"}',
     ])
     df = ingest.to_bronze(ingest.read_log_files(spark, service_glob(f"{root}/logs", "billing"), streaming=False), root)
     assert df.columns == ingest.BRONZE_COLUMNS
     rows = sorted(df.select("msg", "time", "level", "status_code", "response_time", "record_file_path").collect(),
                   key=lambda r: repr(r.msg))
     path = "logs/svc-billing.core-api/2024/01/02/03/f.json"
-    assert [tuple(r) for r in rows] == sorted([
+    rows = [tuple(json.dumps(json.loads(v)) if str(v).startswith("{") else v for v in r) for r in rows]
+    assert rows == sorted([
         ("number time", None, None, None, None, path),
         ("b", dt.datetime(2024, 1, 1, 10, 0), None, None, None, path),
         ("z", dt.datetime(2024, 1, 1, 8, 0, 0, 500000), 50, "200", None, path),
         (None, dt.datetime(2024, 1, 1, 10, 0), None, None, '{"ms": 1}', path),
-        (None, None, None, None, None, path),
+        *[(None, None, None, None, None, path)] * 5,
     ], key=lambda r: repr(r[0]))
     assert df.filter(F.col("processed_date").isNull()).count() == 0
 
