@@ -94,19 +94,19 @@ def task_events(logs: DataFrame) -> DataFrame:
     )
 
 
-def raw_new_business_requests(raw: DataFrame) -> DataFrame:
+def raw_new_business_requests(raw: DataFrame, *others: str) -> DataFrame:
     """New-business requests from unparsed integration lines (column ``value``).
 
     The marker test runs on the whole line before any parsing, so it also hits
     a marker held in another field. Fields are read with JSONPath: strings
     unquoted, other values as JSON text, the first value of a repeated key,
     null for an absent key or broken JSON. Output: time_text, msg, accountId,
-    opportunityId, traceToken.
+    opportunityId, traceToken, and the columns ``others`` of ``raw``.
     """
     value = F.col("value")
     lines = raw.filter(value.contains(NEW_BUSINESS_MARKER)).withColumn("value", json_object(value))
     fields = [F.get_json_object(value, f"$.{k}").alias(k) for k in RAW_REQUEST_KEYS]
-    return lines.select(*fields).withColumnRenamed("time", "time_text")
+    return lines.select(*fields, *others).withColumnRenamed("time", "time_text")
 
 
 def correlate_requests_by_trace(requests: DataFrame, provisioned: DataFrame) -> DataFrame:
@@ -170,6 +170,31 @@ def least_per_time(correlated: DataFrame) -> DataFrame:
     )
 
 
+def audit_requests(requests: DataFrame, provisioned: DataFrame) -> DataFrame:
+    """What became of every new-business request (which also has file_path and line_no).
+
+    ``fate`` is no_token, no_provisioning (no event has its token), kept (its event is in the
+    timeline, copies of it included) or merged (another request of the same time was kept).
+    A request's least property decides alone whether it was kept, as for the events themselves.
+    """
+    checkpoint_root(provisioned.sparkSession)
+    best = least_spid_per_trace(provisioned).withColumnRenamed("trace_token", "traceToken").checkpoint()
+    order = least_first(F.col("spid"), F.col("accountId"), F.col("opportunityId"), F.col("msg"))
+    traced = requests.join(best, "traceToken", "left").select(
+        "file_path", "line_no", "accountId", "opportunityId", "time_text", "traceToken", order.alias("this")
+    ).checkpoint()
+    found = F.col("this.v0").isNotNull()
+    kept = traced.filter(found).groupBy(F.col("time_text").alias("at")).agg(F.min("this").alias("kept")).checkpoint()
+    fate = (
+        F.when(F.col("traceToken").isNull(), "no_token")
+        .when(~found, "no_provisioning")
+        .when(F.col("this") == F.col("kept"), "kept")
+        .otherwise("merged")
+    )
+    joined = traced.join(kept, F.col("time_text").eqNullSafe(F.col("at")), "left")
+    return joined.select("file_path", "line_no", "accountId", "opportunityId", fate.alias("fate"))
+
+
 def to_lifecycle_columns(df: DataFrame) -> DataFrame:
     """Project an event branch onto the eight lifecycle columns (missing ones null)."""
     cols: list[Column] = []

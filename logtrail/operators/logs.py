@@ -143,3 +143,78 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines that pass every check, to be passed on to ingestion."""
     return line_problems(lines).filter(F.col("reason").isNull()).drop("reason")
+
+
+def each_record_once(logs: DataFrame, fields: list[str]) -> DataFrame:
+    """Each log record of a service once, with the number and the first arrival of its copies.
+
+    Copies are equal in all ``fields``, nulls included. A fingerprint leads the grouping key, so
+    that sorting seldom has to compare the long texts behind it; the fields confirm it.
+    """
+    arrival = F.min(F.struct("processed_date", "record_file_path")).alias("first")
+    grouped = logs.groupBy(F.xxhash64(*fields).alias("fingerprint"), "service", *fields).agg(arrival, F.count(F.lit(1)).alias("n_copies"))
+    return grouped.select(
+        "service", *fields, F.col("first.record_file_path").alias("record_file_path"),
+        F.col("first.processed_date").alias("processed_date"), "n_copies",
+    )
+
+
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Known errors: rows with a stack trace, by service, error and first stack frame.
+
+    ``error`` is the template of the trace's first line with text, ``frame`` the first line that
+    starts with ``at``, with numbers masked (null if there is none). Rows are first reduced per
+    property, so a frequent error costs one row for each task and property.
+    """
+    err = F.col("err")
+    trim = r"^\s+|\s+$"
+    frame = F.regexp_replace(F.regexp_extract(err, r"(?:^|\n)[^\S\n]*(at [^\n]*)", 1), trim, "")
+    image = F.col("kubernetes_container_image")
+    rows = logs.filter(err.rlike(r"\S")).select(
+        "service",
+        message_template(F.regexp_extract(err, r"^\s*([^\n]*)", 1)).alias("error"),
+        F.when(frame != "", F.regexp_replace(frame, "[0-9]+", "#")).alias("frame"),
+        F.nullif("spid", F.lit("")).alias("spid"),
+        "time",
+        F.when(F.col("time").isNotNull() & image.isNotNull(), F.struct("time", image.alias("image"))).alias("seen"),
+    )
+    key = ["service", "error", "frame"]
+    per_property = rows.groupBy(*key, "spid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last"), F.min("seen").alias("seen")
+    )
+    return per_property.groupBy(*key).agg(
+        F.sum("n").alias("n_rows"), F.count("spid").alias("n_properties"), F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"), F.min("seen").getField("image").alias("first_image"),
+    )
+
+
+# A whole access line, with or without the response time; a path segment that names one object.
+_REQUEST = r"^([A-Z]+) (/\S*) ([0-9]{3})(?: ([0-9]+(?:\.[0-9]+)?))?\z"
+_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+_ID_SEGMENT = r"(?<=/)(?=[^/]*[0-9])[0-9a-fA-F-]+(?=/|\z)"
+
+
+def endpoint_health(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Requests, failures and response times per service, day and endpoint, from access lines.
+
+    Response times are percentiles by rank, exact below 100 values; above, ranks are off by at
+    most one part in ``accuracy``, and each group keeps a sketch instead of its values.
+    """
+    msg = F.col("msg")
+    text = F.coalesce("response_time", F.nullif(F.regexp_extract(msg, _REQUEST, 4), F.lit("")))
+    status = F.regexp_extract(msg, _REQUEST, 3).cast("int")
+    rows = logs.filter(F.col("time").isNotNull() & msg.rlike(_REQUEST)).select(
+        "service",
+        F.to_date("time").alias("day"),
+        F.concat_ws(" ", F.regexp_extract(msg, _REQUEST, 1), F.regexp_replace(F.regexp_extract(msg, _REQUEST, 2), _ID_SEGMENT, "{id}")).alias("endpoint"),
+        status.alias("status"),
+        F.when(text.rlike(_NUMBER), text.try_cast("double")).alias("ms"),
+    )
+    found = rows.groupBy("service", "day", "endpoint").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("n_client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("n_server_errors"),
+        F.percentile_approx("ms", [0.5, 0.95], accuracy).alias("p"),
+    )
+    return found.select("service", "day", "endpoint", "n_requests", "n_client_errors", "n_server_errors",
+                        F.col("p")[0].alias("p50_ms"), F.col("p")[1].alias("p95_ms"))

@@ -400,6 +400,68 @@ def lookup_reservations(messages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def ground_questions(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """The model's input for each question that names reservations: its conversation so far, with their records.
+
+    ``messages`` holds each message once. The records stand, as one JSON array ordered by
+    reservation and time, in a user message of their own before the first one of the user.
+    Each reservation is written once, however many questions name it. Returns conv_id, pos,
+    reservation_ids, unknown_ids (those without records), n_records, n_messages and messages.
+    """
+    ids = question_ids(messages)
+    iso = F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("time")
+    line = F.to_json(F.struct(*(iso if f == "time" else f for f in RECORD_FIELDS)))
+    wanted = records.join(ids.select(F.col("reservation_id").alias("reservationId")), "reservationId", "left_semi")
+    traces = wanted.groupBy(F.col("reservationId").alias("reservation_id")).agg(
+        F.array_sort(F.collect_list(F.struct(_ordered(F.col("time")).alias("at"), line.alias("line")))).alias("lines")
+    ).select("reservation_id", F.size("lines").alias("n"), F.array_join("lines.line", ",").alias("text"))
+    found = ids.join(traces, "reservation_id", "left").groupBy("conv_id", "pos").agg(
+        F.array_sort(F.collect_list(F.struct("reservation_id", "n", "text"))).alias("named")
+    )
+    known = F.filter("named", lambda r: r["n"].isNotNull())
+    logs = F.concat(F.lit("["), F.array_join(F.transform(known, lambda r: r["text"]), ","), F.lit("]"))
+
+    histories = messages.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("pos", "role", "content"))).alias("all"))
+    first = F.array_min(F.transform(F.filter("all", lambda m: m["role"] == "user"), lambda m: m["pos"]))
+
+    def spoken(keep) -> Column:
+        return F.transform(F.filter("all", keep), lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
+
+    added = F.array(F.struct(F.lit("user").alias("role"), logs.alias("content")))
+    said = F.concat(spoken(lambda m: m["pos"] < first), added, spoken(lambda m: (m["pos"] >= first) & (m["pos"] <= F.col("pos"))))
+    return found.join(histories, "conv_id").select(
+        "conv_id",
+        "pos",
+        F.col("named.reservation_id").alias("reservation_ids"),
+        F.transform(F.filter("named", lambda r: r["n"].isNull()), lambda r: r["reservation_id"]).alias("unknown_ids"),
+        F.aggregate(known, F.lit(0).cast("long"), lambda total, r: total + r["n"]).alias("n_records"),
+        said.alias("messages"),
+    ).select("conv_id", "pos", "reservation_ids", "unknown_ids", "n_records", F.size("messages").cast("long").alias("n_messages"), "messages")
+
+
+def complete_expectations(requests: DataFrame, explained: DataFrame) -> DataFrame:
+    """Evaluation requests, with the truth from the traces where a question about reservations lacks an answer.
+
+    The last user message of a request counts. ``origin`` is given (an answer was stored),
+    traces (made from ``explained``, one entry for each reservation named) or none.
+    """
+    asked = F.element_at(F.filter("request.messages", lambda m: m["role"] == "user"), -1)["content"]
+    named = F.array_sort(F.array_distinct(F.regexp_extract_all(asked, F.lit(RESERVATION_REF_PATTERN), F.lit(1))))
+    found = requests.withColumn("reservation_ids", F.coalesce(named, F.array().cast("array<string>")))
+    open_ = found.filter(F.col("expected_response").isNull()).select("request_id", F.explode("reservation_ids").alias("reservationId"))
+    known = F.concat(F.lit(": "), F.col("verdict"), F.lit("\n"), F.col("steps"))
+    entry = F.concat(F.lit("#"), F.col("reservationId"), F.coalesce(known, F.lit(": unknown")))
+    truth = open_.join(explained.select("reservationId", "verdict", "steps"), "reservationId", "left").groupBy("request_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("reservationId", entry.alias("entry")))).getField("entry"), "\n").alias("truth")
+    )
+    given = F.col("expected_response").isNotNull()
+    origin = F.when(given, "given").when(F.size("reservation_ids") > 0, "traces").otherwise("none")
+    return found.join(truth, "request_id", "left").select(
+        "request_id", "request", "created_at", "reservation_ids", origin.alias("origin"),
+        F.coalesce("expected_response", "truth").alias("expected_response"),
+    )
+
+
 def answer_questions(messages: DataFrame, explained: DataFrame) -> DataFrame:
     """Verdict and steps for every id named in a question; ``unknown`` without records."""
     ids = question_ids(messages).alias("q")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrail.operators import lifecycle as lc
-from logtrail.sources.logs import integration_raw_lines
+from logtrail.sources.logs import integration_raw_lines, path_of_integration
 from logtrail.sources.tables import overwrite_table, read_table
 
 LIFECYCLE_TABLE = "customer_lifecycle"
@@ -51,6 +52,12 @@ def new_business_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.new_business_events(requests, provisioning_events(spark, data_dir))
 
 
+def new_business_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every new-business request: kept, merged into another, or without a property."""
+    lines = read_table(spark, data_dir, "log_lines").filter(path_of_integration(F.col("file_path")))
+    return lc.audit_requests(lc.raw_new_business_requests(lines, "file_path", "line_no"), provisioning_events(spark, data_dir))
+
+
 def lifecycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsaved lifecycle timeline (all four event kinds, unsorted)."""
     return lc.customer_lifecycle(*_inputs(spark, data_dir))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrail.operators import logs as ops
-from logtrail.sources.ingest import lines_to_bronze
+from logtrail.sources.ingest import BRONZE_COLUMNS, lines_to_bronze
+from logtrail.sources.logs import path_in_service
 from logtrail.sources.tables import overwrite_table, read_table
 
 # Bronze tables by service.
@@ -52,6 +54,28 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_lines(read_table(spark, data_dir, "log_lines"))
 
 
+CLEAN_TABLE = "clean_service_logs"
+
+
+def clean_service_logs(spark: SparkSession, data_dir: str, table: str = CLEAN_TABLE) -> DataFrame:
+    """The log table that analyses start from: each record once, however often it was shipped; saved as ``table``."""
+    fields = [c for c in BRONZE_COLUMNS if c not in ("record_file_path", "processed_date")]
+    return overwrite_table(ops.each_record_once(bronze(spark, data_dir, BRONZE_COLUMNS), fields), table)
+
+
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack traces of all services grouped into known errors."""
+    return ops.error_signatures(bronze(spark, data_dir, ["err", "spid", "time", "kubernetes_container_image"]))
+
+
+def endpoint_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and response times of every HTTP endpoint per day, those of the bridge from its log files."""
+    columns = ["msg", "time", "response_time"]
+    lines = read_table(spark, data_dir, "log_lines").filter(path_in_service(F.col("file_path"), "bridge"))
+    bridge = lines_to_bronze(lines).select(F.lit("bridge").alias("service"), *columns)
+    return ops.endpoint_health(bronze(spark, data_dir, columns).unionByName(bridge))
+
+
 QUARANTINE_TABLE = "log_line_quarantine"
 CHECKED_TABLE = "checked_logs"
 

@@ -9,6 +9,7 @@ from logtrail.operators import graph
 from logtrail.operators import lifecycle as lc
 from logtrail.operators import properties as props
 from logtrail.operators import status as st
+from logtrail.operators.conversations import distinct_messages
 from logtrail.plans.lifecycle import (
     CORRELATE_REQUESTS_BY_TRACE_SQL,
     CUSTOMER_LIFECYCLE_SQL,
@@ -19,6 +20,7 @@ from logtrail.plans.lifecycle import (
     provisioning_events,
     task_events,
 )
+from logtrail.sources.tables import read_table
 
 
 def customer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,17 @@ def lifecycle_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return props.monthly_rollup(lifecycle_timeline(spark, data_dir))
 
 
+def answer_property_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happened to each property named in a chat question, and what it still lacks."""
+    messages = distinct_messages(read_table(spark, data_dir, "chat_messages"))
+    return props.answer_property_questions(messages, lifecycle_timeline(spark, data_dir))
+
+
+def onboarding_process_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which onboarding step follows which, how often and after how long."""
+    return props.process_map(lifecycle_timeline(spark, data_dir))
+
+
 def property_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every property from all lifecycle events in one merge."""
     return st.property_status(lifecycle_timeline(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtrail.operators import reservations as rv
+from logtrail.operators.conversations import distinct_messages
 from logtrail.session import checkpoint_root
 from logtrail.sources.tables import overwrite_table, read_table
 
@@ -128,3 +129,14 @@ def answer_reservation_questions(spark: SparkSession, data_dir: str) -> DataFram
 def subscriber_retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subscriber: deliveries whose first attempt failed and how many were recovered."""
     return rv.retry_effectiveness(_records(spark, data_dir, shared=True))
+
+
+def ground_reservation_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's input for questions about reservations, with the log records of those named."""
+    messages = distinct_messages(read_table(spark, data_dir, "chat_messages"))
+    return rv.ground_questions(messages, _records(spark, data_dir))
+
+
+def complete_eval_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation set, with answers from the traces where questions about reservations lack one."""
+    return rv.complete_expectations(read_table(spark, data_dir, "eval_requests"), _explained(spark, data_dir))

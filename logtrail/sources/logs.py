@@ -42,9 +42,13 @@ def _re_escape(text: str) -> str:
     return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in text)
 
 
+def path_of_integration(path: F.Column, root: str = "logs") -> F.Column:
+    """Whether a file belongs to the integration service, in any year."""
+    return path.startswith(f"{root}/{SERVICE_FOLDERS['integration'][1]}/")
+
+
 def integration_raw_lines(log_lines: DataFrame, root: str = "logs") -> DataFrame:
     """Unparsed lines of the integration service, any year: ``value``, ``record_file_path``."""
-    prefix = f"{root}/{SERVICE_FOLDERS['integration'][1]}/"
-    return log_lines.filter(F.col("file_path").startswith(prefix)).select(
+    return log_lines.filter(path_of_integration(F.col("file_path"), root)).select(
         "value", F.col("file_path").alias("record_file_path")
     )
