@@ -215,8 +215,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     group. Texts without words are in no group. Copies are one class from the start, however
     many there are; rows with a null doc_id can link others but never name a group.
 
-    At a similarity of exactly 0.75, about one link in 5,000 is lost, since the signatures of the
-    pair happen to differ too much; at 0.8, fewer than one in a million.
+    A link can be lost if the signatures of its pair happen to differ too much. At a similarity of
+    exactly 0.75 that was the case for 3 of 13,500 made-up pairs, and for none at higher ones.
     """
     checkpoint_root(documents.sparkSession)
     rows = documents.select(*place(), F.col("doc_id").cast("long"), "text")
