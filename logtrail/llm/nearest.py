@@ -103,9 +103,12 @@ class _Best:
 
     def offer(self, queries: np.ndarray, products: np.ndarray, ids: np.ndarray) -> None:
         """Take what is good enough from ``products``, one row for each of ``queries``."""
-        useful = (products >= self.worst[queries, None]) & (products > -np.inf)
-        for i in np.flatnonzero(useful.any(1)):
-            query, at, scores = queries[i], np.flatnonzero(useful[i]), products[i]
+        for i in np.flatnonzero(products.max(1) >= self.worst[queries]):
+            query, scores = queries[i], products[i]
+            at = np.flatnonzero(scores >= self.worst[query])
+            at = at[scores[at] > -np.inf]
+            if not len(at):
+                continue
             if len(at) > self.k:
                 at = at[scores[at] >= np.partition(scores[at], -self.k)[-self.k]]
             s, n = np.concatenate([self.scores[query], scores[at]]), np.concatenate([self.ids[query], ids[at]])
@@ -287,17 +290,15 @@ def top_products(vectors: DataFrame, k: int = 10, query_block: int = 8192, data_
 
     wanted = min(CELLS, -(-data.count() // data_block))
     centres = _cell_centres(data, wanted) if wanted > 1 else np.zeros((1, 0))
-    if len(centres) == 1:
-        asked = queries.select("*", F.lit(float("-inf")).alias("floor"), F.lit(0).alias("cell"))
-        found = _answers(asked, data.withColumn("cell", F.lit(0)), k, query_block, data_block)
-        return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
-
     data = into_cells(data, centres).checkpoint()
     radii = np.full(len(centres), -1.0)
     for cell, radius in data.groupBy("cell").agg(F.max("away")).collect():  # one row for each cell
         radii[cell] = radius
     asked = cells_to_search(queries.withColumn("floor", F.lit(float("-inf"))), centres, radii, first=True).checkpoint()
-    found = _ranked(_answers(asked, data, k, query_block, data_block), k).checkpoint()
+    found = _ranked(_answers(asked, data, k, query_block, data_block), k)
+    if len(centres) == 1:
+        return found.select("query_id", "rank", "vec_id", "score")
+    found = found.checkpoint()
     reached = found.filter(F.col("rank") == k).select("row", F.col("score").cast("double").alias("floor"))
     left = queries.join(reached, "row", "left").select("row", "vec_id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
     asked = cells_to_search(left, centres, radii, first=False).checkpoint()
