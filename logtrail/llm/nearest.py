@@ -54,9 +54,9 @@ def cover_tree(points: np.ndarray, members: np.ndarray, centre: int, leaf: int =
     while len(left):
         near = np.linalg.norm(points[left] - points[at], axis=1) <= node.radius / 2
         parts.append((left[near], at))
-        if len(parts) * 8 > len(members):
-            return node
         left = left[~near]
+        if len(parts) * 8 > (len(members) - len(left) if len(parts) >= 32 else len(members)):
+            return node  # judged by the parts so far, since each one costs a pass over all points left
         at = left[0] if len(left) else at
     node.children = [cover_tree(points, part, c, leaf) for part, c in parts]
     return node
