@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtrail.operators import logs as ops
 from logtrail.sources.ingest import BRONZE_COLUMNS, lines_to_bronze
 from logtrail.sources.logs import path_in_service
+from logtrail.sources.schema_gaps import schema_gaps
 from logtrail.sources.tables import overwrite_table, read_table
 
 # Bronze tables by service.
@@ -54,6 +55,11 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_lines(read_table(spark, data_dir, "log_lines"))
 
 
+def bronze_schema_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields in each service's log files that its bronze table drops or cannot hold, and since when."""
+    return schema_gaps(read_table(spark, data_dir, "log_lines"))
+
+
 CLEAN_TABLE = "clean_service_logs"
 
 
