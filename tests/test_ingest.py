@@ -67,3 +67,30 @@ def test_rerun_reads_only_new_files_and_ignores_rewrites(spark, tmp_path):
     assert got == [(1, "one"), (2, "three"), (2, "two")]
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     assert props.get("quality") == "bronze"
+
+
+def test_small_files_give_the_same_lines_from_the_same_files(spark, tmp_path):
+    root = str(tmp_path / "files")
+    folder = "logs/svc-integration.raw/2024/01/02"
+    # Made-up lines: a blank one, one with a carriage return, and a last one without a line break.
+    for name, text in {"03/a.json": "one\n\n two \r\n", "03/b.json": "\n", "04/c.json": "", "04/d.json": "last"}.items():
+        _write(root, f"{folder}/{name}", [])
+        with open(f"{root}/{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    _write(root, f"{folder}/high.json", ["a level too high"])
+    _write(root, f"{folder}/05/06/deep.json", ["a level too deep"])
+    expected = sorted([("one", "03/a.json"), ("", "03/a.json"), (" two \r", "03/a.json"), ("", "03/b.json"), ("last", "04/d.json")])
+    for small in (True, False):
+        table = f"raw_lines_small_{small}"
+        ingest.ingest_raw_lines(spark, f"{root}/logs", table, str(tmp_path / f"ckpt-{small}"),
+                                location=str(tmp_path / f"table-{small}"), small_files=small)
+        assert sorted((r.value, r.record_file_path.removeprefix(f"{folder}/")) for r in spark.table(table).collect()) == expected
+
+
+def test_files_are_listed_by_folder(spark, tmp_path):
+    root = str(tmp_path / "files")
+    for i in range(40):
+        _write(root, f"logs/svc-billing.core-api/2024/01/02/03/{i}.json", ['{"msg": "one"}'])
+    lines = ingest.stream_lines(spark, service_glob(f"{root}/logs", "billing"), small_files=True)
+    source = lines._jdf.queryExecution().logical().collectLeaves().head().dataSource()
+    assert source.options().apply("path").endswith("/2024/*/*/*")
