@@ -120,3 +120,22 @@ def test_plan_changes_skip_repeats(spark):
                      for r in billing_plan_changes(df, materialize=materialize).collect())
         assert got == sorted([("p", t, None, "basic"), ("p", t + 2 * h, "basic", "Pro"),
                               ("p", t + 2 * h, "Pro", "pro"), ("p", t + 5 * h, "pro", ""), ("q", t, None, "x")])
+
+
+def test_links_of_a_busy_token_are_made_in_blocks(spark, monkeypatch):
+    from logtrail.operators import properties as operators
+
+    monkeypatch.setattr(operators, "_BLOCK", 3)
+    # Made-up ids: eight requests of seven accounts and ten events of eight properties share one token.
+    requests = [("2024-01-01T00:00:0%dZ" % i, "a%d" % (i % 7), "o%d" % i, "busy") for i in range(8)] + [("x", "a1", None, "t")]
+    events = [("busy", "p%d" % (i % 8)) for i in range(10)] + [("t", "p1"), (None, "p2"), ("busy", "")]
+    got = operators.account_properties(
+        spark.createDataFrame(requests, "time_text string, accountId string, opportunityId string, traceToken string"),
+        spark.createDataFrame(events, "trace_token string, spid string"),
+    )
+    pairs = [(a, p, o) for _, a, o, t in requests for token, p in events if t == token and p]
+    expected = {(a, p): [o for b, q, o in pairs if (a, p) == (b, q)] for a, p, _ in pairs}
+    assert {(r.accountId, r.spid): (r.n_requests, r.n_opportunities) for r in got.collect()} == {
+        key: (len(found), len({o for o in found if o is not None})) for key, found in expected.items()
+    }
+    assert len(expected) == 56
