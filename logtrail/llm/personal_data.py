@@ -69,8 +69,6 @@ _LABEL_HINT = "(?i)pass|kennwort|contrase|pwd|secret|token|credential|key|pin|cl
 MIXED_VALUE = r"^(?=.*[0-9])(?=.*[A-Za-z])[^\s()\[\]{}<>]{6,}$"
 NO_VALUE = r"(?i)^(null|none|nil|true|false|yes|no|required|optional|string|str|\*+|x+)$"
 
-#: Proposals that the trees are trained and calibrated on, at most.
-TRAINING_ROWS = 20_000
 PRECISION = 0.95
 _SPAN = "array<struct<start:int,rank:int,end:int>>"
 
@@ -253,6 +251,7 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
 def _judged(proposals: DataFrame) -> DataFrame:
     """The proposals outside strict spans that the trees take for personal.
 
+    The trees are trained and calibrated on every proposal whose nature is known.
     What exact formats say is one feature among others. Every example is shown twice, once
     without it, so that the trees also learn to judge where no format is known. Both cases have a
     threshold of their own: the least score, from a half up, from which on examples held out of
@@ -265,16 +264,16 @@ def _judged(proposals: DataFrame) -> DataFrame:
     table = proposals.select(*at, "known", F.col("sure").cast("double").alias("label"), form.alias("form"), *(c.alias(k) for k, c in features.items()))
 
     order = F.xxhash64(*at)
-    sample = table.filter("label is not null").orderBy(order, *at).limit(TRAINING_ROWS)
-    sample = sample.withColumn("held_out", F.pmod(order, F.lit(3)) == 0).withColumn("form", F.explode(F.array("form", F.lit(0.0))))
+    examples = table.filter("label is not null").withColumn("held_out", F.pmod(order, F.lit(3)) == 0)
+    examples = examples.withColumn("form", F.explode(F.array("form", F.lit(0.0))))
     known_form = (F.col("form") != 0).alias("known_form")
-    sample = assembler.transform(sample).select("label", "held_out", "features", known_form).checkpoint()
-    training = sample.filter("not held_out")
+    examples = assembler.transform(examples).select("label", "held_out", "features", known_form).checkpoint()
+    training = examples.filter("not held_out")
     if training.select("label").distinct().count() < 2:
         return proposals.filter("sure and not known").select(*at)
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(training)
     score = F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("score")
-    held_out = model.transform(sample.filter("held_out")).groupBy("known_form", score)
+    held_out = model.transform(examples.filter("held_out")).groupBy("known_form", score)
     tried = held_out.agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()  # at most 202 rows
 
     def precise(known: bool, least: int) -> bool:
