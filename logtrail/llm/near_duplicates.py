@@ -196,6 +196,8 @@ def _first_meeting(key: Column, a: str, b: str) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame, places: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough; ``places`` says which text a node stands for."""
     pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return pairs
     needed = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     texts = texts.join(places.join(needed, "node"), [*PLACE]).select("node", "text")
     sets = texts.mapInArrow(_full_sets, "node long, shingles array<long>").checkpoint()
@@ -245,7 +247,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     stars = members.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(near(stars), rows, places)
-    grouped = members.join(components(links), "node", "left").select(
+    found = components(links)
+    grouped = members.join(found, "node", "left").select(
         "key", "centre", "node", F.coalesce("component", "node").alias("component")
     ).checkpoint()
     mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
@@ -259,7 +262,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         & _may_link("a", "b")
         & _first_meeting(F.col("a.key"), "a", "b"),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    found = components(links.unionByName(_confirmed(rest, rows, places)))
+    more = _confirmed(rest, rows, places)
+    if not more.isEmpty():
+        found = components(links.unionByName(more))
 
     named = found.join(classes.select("node", "least"), "node").checkpoint()
     names = named.groupBy("component").agg(F.min("least").alias("name")).checkpoint()

@@ -3,7 +3,8 @@
 Every round, a node takes the least label among its neighbours, and then the label
 of the node that its label names, which halves the way that is left. Both joins read
 checkpointed tables, so adaptive execution can split the rows of a hub or of a giant
-component over several tasks. Labels only ever fall, so the rounds come to an end.
+component over several tasks. Labels only ever fall, so the rounds come to an end: once
+no neighbour has a lesser label, all nodes of a component share one.
 """
 
 from __future__ import annotations
@@ -28,19 +29,18 @@ def components(edges: DataFrame) -> DataFrame:
     labels = edges.groupBy("node").agg(F.min("other").alias("near"))
     labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
     while True:
-        heard = (
-            edges.join(labels.withColumnRenamed("node", "other"), "other")
+        heard = edges.join(labels.withColumnRenamed("node", "other"), "other").select("node", "component")
+        old = F.col("component").alias("old")
+        nearer = (
+            labels.select("*", old).unionByName(heard, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("component").alias("heard"))
+            .agg(F.min("component").alias("via"), F.min("old").alias("old"))
+            .checkpoint()
         )
-        nearer = labels.join(heard, "node").select(
-            "node", F.col("component").alias("old"), F.least("component", "heard").alias("via")
-        ).checkpoint()
-        jump = nearer.select(F.col("node").alias("via"), F.col("via").alias("component"))
-        stepped = nearer.join(jump, "via").select("node", "component", (F.col("component") < F.col("old")).alias("changed")).checkpoint()
-        labels = stepped.select("node", "component")
-        if stepped.filter("changed").isEmpty():
+        if nearer.filter("via < old").isEmpty():
             return labels
+        jump = nearer.select(F.col("node").alias("via"), F.col("via").alias("component"))
+        labels = nearer.join(jump, "via").select("node", "component").checkpoint()
 
 
 def token_links(accounts: DataFrame, properties: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from logtrail.llm import near_duplicates
 from logtrail.llm.near_duplicates import near_duplicate_groups
 from logtrail.llm.places import place
+from logtrail.operators.graph import components
 from logtrail.session import session_conf
 
 
@@ -54,6 +56,17 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path):
     assert len(chosen) == len(set(chosen)) == len(set(map(top, range(len(texts)))))
 
 
+def test_groups_are_searched_again_only_for_further_links(spark, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr(near_duplicates, "components", lambda edges: searched.append(edges) or components(edges))
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), "a text of its own with other words"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    rows = near_duplicate_groups(spark.read.parquet(str(tmp_path / "documents"))).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {0: 0, 1: 0, 2: 2}
+    assert len(searched) == 1
+
+
 def test_places_do_not_depend_on_how_files_are_split(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.range(20_000).repartition(3).write.option("parquet.block.size", 4096).parquet(path)

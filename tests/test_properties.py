@@ -67,6 +67,18 @@ def test_customer_groups_chain(spark):
     assert got[("account", "b")] == ("q", 2)
 
 
+def test_components_end_once_no_neighbour_has_a_lesser_label(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from logtrail.operators.graph import components
+
+    saved, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *args: saved.append(self.columns) or checkpoint(self, *args))
+    star = spark.createDataFrame([(0, i) for i in range(1, 6)], "a long, b long")
+    assert {tuple(r) for r in components(star).collect()} == {(i, 0) for i in range(6)}
+    assert len(saved) == 3  # the edges, the first labels and one look at the neighbours
+
+
 def test_onboarding_time_percentiles_are_observed_values(spark, sf01):
     from pyspark.sql import functions as F
 
